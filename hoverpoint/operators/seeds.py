@@ -8,13 +8,20 @@ all groups at once.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverpoint.operators.assign import assign_nearest
 from hoverpoint.session import broadcast_if, materialize_small
 
+# The task code of this module runs in Python workers; ship it with the closure
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def first_distinct_seeds(points: DataFrame, group_cols: list[str], feat_cols: list[str],
                          order_cols: list[str], k: int, head_rows: int | None = None) -> DataFrame:
