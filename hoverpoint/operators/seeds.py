@@ -108,6 +108,11 @@ def parallel_seeds(points: DataFrame, group_cols: list[str], feat_cols: list[str
                   .where((F.col("_cost") > 0) & (_uniform(seed + step, rid, *feat_cols) < prob))
                   .select(*group_cols, *feat_cols).withColumn("_step", F.lit(step)))
         cands, small = materialize_small(cands.unionByName(picked).dropDuplicates([*group_cols, *feat_cols]))
+    # A small group can sample fewer than k candidates; top it up with its
+    # first distinct points so that it still gets min(k, distinct) centers.
+    topup = first_distinct_seeds(pts, group_cols, feat_cols, [rid], k).select(
+        *group_cols, *feat_cols).withColumn("_step", F.lit(steps + 1))
+    cands, small = materialize_small(cands.unionByName(topup).dropDuplicates([*group_cols, *feat_cols]))
     numbered = cands.withColumn("center_id", F.row_number().over(
         Window.partitionBy(*group_cols).orderBy("_step", *feat_cols)))
     kmax = numbered.agg(F.max("center_id")).collect()[0][0]

@@ -8,18 +8,12 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["signal_history", "position_messages", "batch_centers", "start_centers", "embeddings"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(name: str) -> str:
     """A folder of landed tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    if name == "odd":
-        return str(Path(data_root()).parent / "odd") if not (Path(data_root()) / "odd").exists() \
-            else str(Path(data_root()) / "odd")
     return str(Path(data_root()) / name)
 
 
