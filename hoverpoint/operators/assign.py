@@ -2,12 +2,12 @@
 
 Centers are kept in long form, one row per ``(group..., center_id)``. To assign
 points they are pivoted to one wide row per group and joined to the points on
-the group keys; the nearest center is then a single unrolled
-``least(struct(dist2, center_id), ...)`` expression, which stays inside
-whole-stage code generation (higher-order array functions would not). A
-missing center yields a null struct, which ``least`` skips, so groups with
-fewer than k centers work unchanged. Ties go to the lowest ``center_id``
-because the struct compares ``dist2`` first and ``center_id`` second.
+the group keys; the nearest center is then an unrolled ``least`` over the k
+squared distances plus a ``CASE`` for its id, which stays inside whole-stage
+code generation (higher-order array functions would not). A missing center
+has a null distance, which ``least`` skips, so groups with fewer than k
+centers work unchanged. Ties go to the lowest ``center_id`` because the
+``CASE`` tests the centers in id order.
 """
 
 from __future__ import annotations
@@ -42,14 +42,22 @@ def squared_distance(feat_cols: list[str], center_cols: list[str]) -> Column:
 
 
 def nearest_struct(feat_cols: list[str], k: int, prefix: str = CENTER_PREFIX) -> Column:
-    """``struct(dist2, center_id)`` of the nearest present center."""
-    cands = []
+    """``struct(dist2, center_id)`` of the nearest present center.
+
+    The distances are plain doubles: ``least`` of them is the minimum (nulls of
+    missing centers are skipped) and a ``CASE`` picks the lowest center id
+    at that minimum. Comparing structs instead would leave the fast
+    generated-code path.
+    """
+    dists = []
     for j in range(1, k + 1):
         cols = [f"{prefix}{j}_{i}" for i in range(len(feat_cols))]
-        d2 = squared_distance(feat_cols, cols)
-        cands.append(F.when(F.col(cols[0]).isNotNull(),
-                            F.struct(d2.alias("dist2"), F.lit(j).alias("center_id"))))
-    return cands[0] if k == 1 else F.least(*cands)
+        dists.append(squared_distance(feat_cols, cols))
+    best = dists[0] if k == 1 else F.least(*dists)
+    pick = F.when(dists[0] == best, F.lit(1))
+    for j in range(2, k + 1):
+        pick = pick.when(dists[j - 1] == best, F.lit(j))
+    return F.struct(best.alias("dist2"), pick.alias("center_id"))
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame, group_cols: list[str], feat_cols: list[str],

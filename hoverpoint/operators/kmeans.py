@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoverpoint.operators.assign import CENTER_PREFIX, assign_nearest, cluster_sums, nearest_struct
-from hoverpoint.session import POINTS_STORAGE, SMALL_TABLE_ROWS, materialize_small
+from hoverpoint.session import (POINTS_STORAGE, SMALL_TABLE_ROWS, local_frame, materialize_small,
+                                small_shuffle_rounds)
 
 DEFAULT_MAX_ITER = 100
 DEFAULT_TOL = 1e-4
@@ -70,34 +71,65 @@ def _lloyd_on_driver(pts: DataFrame, seed_rows: list, schema: T.StructType, grou
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True)
         for j in range(1, k + 1) for i in range(nf)])
     best = nearest_struct(feat_cols, k)
-    for _ in range(max_iter):
-        if not active:
-            break
-        wide_rows = []
-        for g in active:
-            vals = []
-            for j in range(1, k + 1):
-                c = centers[g].get(j)
-                vals.extend(c if c is not None else [None] * nf)
-            wide_rows.append((*g, *vals))
-        stats = (_attach_centers(pts, wide_rows, wide_schema, group_cols)
-                 .select(*group_cols, best["center_id"].alias("center_id"), *feat_cols)
-                 .groupBy(*group_cols, "center_id")
-                 .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"sum_{f}") for f in feat_cols])
-                 .collect())
-        moved: dict[tuple, float] = {g: 0.0 for g in active}
-        for r in stats:
-            g, cid, n = tuple(r[:ng]), r[ng], r[ng + 1]
-            if n <= 0:
-                continue
-            old = centers[g][cid]
-            new = [r[ng + 2 + i] / n for i in range(nf)]
-            d = math.sqrt(sum((a - b) * (a - b) for a, b in zip(new, old)))
-            moved[g] = max(moved[g], d)
-            centers[g][cid] = new
-        active = {g for g in active if moved[g] > tol}
+    with small_shuffle_rounds(spark, pts.rdd.getNumPartitions() * len(active) * k):
+        _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, best)
     out = [(*g, cid, *c) for g, cs in centers.items() for cid, c in sorted(cs.items())]
-    return spark.createDataFrame(out, schema)
+    return local_frame(spark, out, schema)
+
+
+def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, best) -> None:
+    ng, nf = len(group_cols), len(feat_cols)
+    working, in_working = pts, len(active)
+    try:
+        for _ in range(max_iter):
+            if not active:
+                break
+            if len(active) * 2 <= in_working:
+                working = _shrink(working, pts, active, wide_schema, group_cols)
+                in_working = len(active)
+            _one_round(working, centers, active, wide_schema, group_cols, feat_cols, k, tol, best, ng, nf)
+    finally:
+        if working is not pts:
+            working.unpersist()
+
+
+def _shrink(working: DataFrame, original: DataFrame, active: set, wide_schema: T.StructType,
+            group_cols: list[str]) -> DataFrame:
+    """Keep only the points of still-moving groups, so later rounds scan less."""
+    keys = local_frame(original.sparkSession, sorted(active), T.StructType(wide_schema.fields[:len(group_cols)]))
+    smaller = working.join(F.broadcast(keys), group_cols, "left_semi").persist(POINTS_STORAGE)
+    smaller.count()
+    if working is not original:
+        working.unpersist()
+    return smaller
+
+
+def _one_round(pts: DataFrame, centers: dict, active: set, wide_schema: T.StructType, group_cols: list[str],
+               feat_cols: list[str], k: int, tol: float, best, ng: int, nf: int) -> None:
+    """One Lloyd round for the active groups: a single scan-join-aggregate job, then moves on the driver."""
+    wide_rows = []
+    for g in active:
+        vals = []
+        for j in range(1, k + 1):
+            c = centers[g].get(j)
+            vals.extend(c if c is not None else [None] * nf)
+        wide_rows.append((*g, *vals))
+    stats = (_attach_centers(pts, wide_rows, wide_schema, group_cols)
+             .select(*group_cols, best["center_id"].alias("center_id"), *feat_cols)
+             .groupBy(*group_cols, "center_id")
+             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"sum_{f}") for f in feat_cols])
+             .collect())
+    moved: dict[tuple, float] = {g: 0.0 for g in active}
+    for r in stats:
+        g, cid, n = tuple(r[:ng]), r[ng], r[ng + 1]
+        if n <= 0:
+            continue
+        old = centers[g][cid]
+        new = [r[ng + 2 + i] / n for i in range(nf)]
+        d = math.sqrt(sum((a - b) * (a - b) for a, b in zip(new, old)))
+        moved[g] = max(moved[g], d)
+        centers[g][cid] = new
+    active.intersection_update({g for g in active if moved[g] > tol})
 
 
 def _attach_centers(pts: DataFrame, wide_rows: list[tuple], wide_schema: T.StructType,
@@ -108,7 +140,7 @@ def _attach_centers(pts: DataFrame, wide_rows: list[tuple], wide_schema: T.Struc
     ``SMALL_TABLE_ROWS`` rows, so they are broadcast; the generated code is the
     same every round, only the broadcast data changes.
     """
-    wide = pts.sparkSession.createDataFrame(wide_rows, wide_schema)
+    wide = local_frame(pts.sparkSession, wide_rows, wide_schema)
     return pts.join(F.broadcast(wide), group_cols)
 
 

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoverpoint.operators.assign import CENTER_PREFIX, nearest_struct
+from hoverpoint.session import local_frame
 
 # The task code of this module runs in Python workers; ship it with the closure
 # so executors need not have the package installed.
@@ -104,7 +105,7 @@ def batch_statistics(points: DataFrame, guesses: dict[int, list[Center]], k: int
     schema = T.StructType([T.StructField("batch_id", T.LongType(), False)] + [
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True) for j in range(1, k + 1) for i in range(2)])
     rows = [(b, *[v for c in state for v in c[:2]]) for b, state in guesses.items()]
-    wide = spark.createDataFrame(rows, schema)
+    wide = local_frame(spark, rows, schema)
     best = nearest_struct(["lon", "lat"], k)
     out = (points.join(F.broadcast(wide), "batch_id")
            .select("batch_id", best["center_id"].alias("center_id"), "lon", "lat", best["dist2"].alias("dist2"))

@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hoverpoint.operators.assign import assign_nearest
-from hoverpoint.session import broadcast_if, materialize_small
+from hoverpoint.session import broadcast_if, local_frame, materialize_small, small_shuffle_rounds
 
 # The task code of this module runs in Python workers; ship it with the closure
 # so executors need not have the package installed.
@@ -38,25 +39,60 @@ def first_distinct_seeds(points: DataFrame, group_cols: list[str], feat_cols: li
         out = first_distinct_seeds(points.withColumn("_g", F.lit(0)), ["_g"], feat_cols, order_cols, k, head_rows)
         return out.drop("_g")
     n = head_rows or max(8 * k, 32)
-    counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    counts, counts_small = materialize_small(points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")))
+    if not counts_small:
+        return _first_distinct_seeds_distributed(points, counts, group_cols, feat_cols, order_cols, k, n)
+    rows_per_group = {tuple(r[:-1]): r[-1] for r in counts.collect()}
+    group_schema = T.StructType([points.schema[g] for g in group_cols])
+    pending = points
+    pieces: list[tuple] = []
+    order = [F.col(c).asc_nulls_last() for c in order_cols] + [F.col(f) for f in feat_cols]
+    ng = len(group_cols)
+    with small_shuffle_rounds(points.sparkSession, points.rdd.getNumPartitions() * len(rows_per_group) * n):
+        while True:
+            top = _head_distinct(pending, group_cols, feat_cols, order, k, n).collect()
+            found: dict[tuple, int] = {}
+            for r in top:
+                found[tuple(r[:ng])] = found.get(tuple(r[:ng]), 0) + 1
+            unfinished = {g for g, c in found.items() if c < k and rows_per_group[g] > n}
+            pieces.extend(tuple(r) for r in top if tuple(r[:ng]) not in unfinished)
+            if not unfinished:
+                break
+            keep = local_frame(points.sparkSession, sorted(unfinished), group_schema)
+            pending = pending.join(F.broadcast(keep), group_cols, "left_semi")
+            n *= 8
+    return local_frame(points.sparkSession, pieces, T.StructType(
+        [points.schema[g] for g in group_cols] + [T.StructField("center_id", T.IntegerType(), False)]
+        + [points.schema[f] for f in feat_cols]))
+
+
+def _head_distinct(points: DataFrame, group_cols: list[str], feat_cols: list[str], order: list,
+                   k: int, n: int) -> DataFrame:
+    """First k distinct feature tuples among the first n rows of every group."""
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    head = points.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    firsts = head.groupBy(*group_cols, *feat_cols).agg(F.min("_rn").alias("_first"))
+    w2 = Window.partitionBy(*group_cols).orderBy("_first")
+    top = firsts.withColumn("center_id", F.row_number().over(w2)).where(F.col("center_id") <= k)
+    return top.select(*group_cols, F.col("center_id").cast("int"), *feat_cols)
+
+
+def _first_distinct_seeds_distributed(points: DataFrame, counts: DataFrame, group_cols: list[str],
+                                      feat_cols: list[str], order_cols: list[str], k: int, n: int) -> DataFrame:
+    """The same as :func:`first_distinct_seeds` for more groups than the driver should hold."""
     pending = points
     pieces = []
     order = [F.col(c).asc_nulls_last() for c in order_cols] + [F.col(f) for f in feat_cols]
     while True:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        head = pending.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-        firsts = head.groupBy(*group_cols, *feat_cols).agg(F.min("_rn").alias("_first"))
-        w2 = Window.partitionBy(*group_cols).orderBy("_first")
-        top = firsts.withColumn("center_id", F.row_number().over(w2)).where(F.col("center_id") <= k)
-        top, small = materialize_small(top.select(*group_cols, "center_id", *feat_cols))
+        top, _ = materialize_small(_head_distinct(pending, group_cols, feat_cols, order, k, n))
         found = top.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_seeds"))
-        status = found.join(counts, group_cols)
-        unfinished = status.where((F.col("_seeds") < k) & (F.col("_rows") > n)).select(*group_cols)
-        unfinished, u_small = materialize_small(unfinished)
-        pieces.append(top.join(broadcast_if(unfinished, u_small), group_cols, "left_anti"))
+        unfinished = (found.join(counts, group_cols)
+                      .where((F.col("_seeds") < k) & (F.col("_rows") > n)).select(*group_cols))
+        unfinished, _ = materialize_small(unfinished)
+        pieces.append(top.join(unfinished, group_cols, "left_anti"))
         if unfinished.limit(1).count() == 0:
             break
-        pending = pending.join(broadcast_if(unfinished, u_small), group_cols, "left_semi")
+        pending = pending.join(unfinished, group_cols, "left_semi")
         n *= 8
     out = pieces[0]
     for p in pieces[1:]:

@@ -16,7 +16,7 @@ from hoverpoint.operators import cleaning
 from hoverpoint.operators.assign import assign_nearest, cluster_sums
 from hoverpoint.operators.kmeans import DEFAULT_MAX_ITER, DEFAULT_TOL, assign_final, lloyd_rounds
 from hoverpoint.operators.seeds import first_distinct_seeds, parallel_seeds
-from hoverpoint.session import POINTS_STORAGE, materialize_small, work_path
+from hoverpoint.session import POINTS_STORAGE, materialize_small, spread, work_path
 from hoverpoint.sinks.tables import overwrite_table
 from hoverpoint.sources.history import read_history
 from hoverpoint.sources.tables import (BATCH_CENTERS, SIGNAL_HISTORY, normalize_centers, read_table,
@@ -107,7 +107,7 @@ def clustering_points(spark: SparkSession, data_dir: str, group_exprs: dict[str,
 def fit_groups(points: DataFrame, group_cols: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                tol: float = DEFAULT_TOL, seeds: DataFrame | None = None) -> DataFrame:
     """Seeds (first distinct points by record order unless given) and Lloyd rounds per group."""
-    pts = points.persist(POINTS_STORAGE)
+    pts = spread(points).persist(POINTS_STORAGE)
     try:
         if seeds is None:
             seeds = first_distinct_seeds(pts, group_cols, FEATURES, ["rid"], k)
@@ -134,7 +134,7 @@ def kmeans_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Data
 
 def kmeans_seeds_sampled(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = 42) -> DataFrame:
     """k-means|| starting centers per hour."""
-    pts = clustering_points(spark, data_dir).persist(POINTS_STORAGE)
+    pts = spread(clustering_points(spark, data_dir)).persist(POINTS_STORAGE)
     try:
         out, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed))
     finally:
@@ -147,7 +147,7 @@ def hourly_centers_default(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     import random
 
     seed = random.randrange(1 << 30) if seed is None else seed
-    pts = clustering_points(spark, data_dir).persist(POINTS_STORAGE)
+    pts = spread(clustering_points(spark, data_dir)).persist(POINTS_STORAGE)
     try:
         seeds, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed))
         out = fit_groups(pts, ["hour"], k, seeds=seeds)
@@ -226,7 +226,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tup
     kmax = max(ks)
     base = clustering_points(spark, data_dir)
     per_k = base.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    pts = per_k.persist(POINTS_STORAGE)
+    pts = spread(per_k).persist(POINTS_STORAGE)
     try:
         seed_all = first_distinct_seeds(base, ["hour"], FEATURES, ["rid"], kmax)
         seeds = (seed_all.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))

@@ -14,7 +14,7 @@ from hoverpoint.operators import cleaning
 from hoverpoint.operators.kmeans import DEFAULT_MAX_ITER, DEFAULT_TOL, assign_final, lloyd_rounds
 from hoverpoint.operators.seeds import first_distinct_seeds
 from hoverpoint.plans import batch as B
-from hoverpoint.session import POINTS_STORAGE, materialize_small, work_path
+from hoverpoint.session import POINTS_STORAGE, materialize_small, spread, work_path
 from hoverpoint.sinks.tables import overwrite_table
 from hoverpoint.sources import messages as M
 from hoverpoint.sources.history import read_history_csv_lines, split_csv_lines
@@ -129,7 +129,7 @@ def embeddings_kmeans(spark: SparkSession, data_dir: str, k: int = 10, dims: int
     vec = F.col("embedding")
     ok = vec.isNotNull() & (F.size(vec) == dims) & F.forall(vec, lambda v: N.is_finite(v))
     pts = emb.where(ok).select("vec_id", *[vec[i].cast("double").alias(f) for i, f in enumerate(feats)])
-    pts = pts.persist(POINTS_STORAGE)
+    pts = spread(pts).persist(POINTS_STORAGE)
     try:
         seeds = first_distinct_seeds(pts.withColumn("_g", F.lit(0)), ["_g"], feats, ["vec_id"], k).drop("_g")
         centers = lloyd_rounds(pts.select(*feats), seeds, [], feats, k, max_iter, tol, persist_points=False)

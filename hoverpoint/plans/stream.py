@@ -16,7 +16,7 @@ from hoverpoint.functions.snapshot import center_key, center_label, points_json,
 from hoverpoint.operators.assign import assign_nearest
 from hoverpoint.operators.online import OnlineRun, run_online_kmeans
 from hoverpoint.operators.slots import DEFAULT_SLOTS, latest_slots, slot_versions
-from hoverpoint.session import POINTS_STORAGE, materialize_small
+from hoverpoint.session import POINTS_STORAGE, materialize_small, spread
 from hoverpoint.sources import messages as M
 from hoverpoint.sources.tables import (BATCH_CENTERS, POSITION_MESSAGES, START_CENTERS, normalize_centers,
                                        read_start_centers, read_table, table_path)
@@ -103,7 +103,7 @@ def online_run(spark: SparkSession, data_dir: str, decay: float = 0.0, set_name:
                start: list[list[float]] | None = None) -> OnlineRun:
     """Online k-means over every batch of the landed stream."""
     start = start_state(spark, data_dir, set_name) if start is None else start
-    pts = points(spark, data_dir).select("batch_id", "lon", "lat").persist(POINTS_STORAGE)
+    pts = spread(points(spark, data_dir).select("batch_id", "lon", "lat")).persist(POINTS_STORAGE)
     try:
         return run_online_kmeans(pts, start, decay)
     finally:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Tables up to this many rows are small enough to hold on the driver between
 # the rounds of an iterative algorithm and to broadcast to every task. Larger
 # ones are checkpointed and joined with a shuffle instead.
 SMALL_TABLE_ROWS = 200_000
+# Partial aggregate rows per final-aggregate partition in the rounds of a loop.
+ROUND_ROWS_PER_PARTITION = 200_000
 
 POINTS_STORAGE = StorageLevel.MEMORY_AND_DISK
 
@@ -36,6 +40,48 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+# Up to this many rows a driver-side table is written into the plan as a VALUES list.
+VALUES_ROWS = 20_000
+
+
+def _sql_literal(v, dtype: T.DataType) -> str:
+    if v is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        f = float(v)
+        if f != f:
+            return "CAST('NaN' AS DOUBLE)"
+        if f in (float("inf"), float("-inf")):
+            return f"CAST('{'-' if f < 0 else ''}Infinity' AS DOUBLE)"
+        return f"{f!r}D"
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return f"{int(v)}L" if isinstance(dtype, T.LongType) else str(int(v))
+    if isinstance(dtype, T.BooleanType):
+        return "TRUE" if v else "FALSE"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{v.isoformat()}'"
+    if isinstance(dtype, T.StringType):
+        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST('{v}' AS {dtype.simpleString()})"
+
+
+def local_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small driver-side table as a local relation of the plan.
+
+    ``createDataFrame`` on Python rows goes through a Python RDD, which costs
+    a job with Python workers whenever it is broadcast; a VALUES list is a
+    local relation that Spark broadcasts without a job. Larger tables fall
+    back to ``createDataFrame``.
+    """
+    if not rows or len(rows) > VALUES_ROWS:
+        return spark.createDataFrame(rows, schema)
+    names = [f.name for f in schema.fields]
+    values = ", ".join("(" + ", ".join(_sql_literal(v, f.dataType) for v, f in zip(r, schema.fields)) + ")"
+                       for r in rows)
+    df = spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(f'`{n}`' for n in names)})")
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> tuple[DataFrame, bool]:
     """Evaluate a small result once and cut its lineage.
 
@@ -46,11 +92,49 @@ def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> tuple[
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema), True
+        return local_frame(df.sparkSession, [tuple(r) for r in rows], df.schema), True
     ensure_context_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True), False
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all task slots before it is persisted for many passes.
+
+    A scan of a few large row groups yields fewer partitions than there are
+    cores; iterative operators would then run every pass on those few. One
+    round-robin shuffle fixes that for all passes. On a cluster, where scans
+    already have at least as many partitions as slots, this does nothing.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+@contextmanager
+def small_shuffle_rounds(spark: SparkSession, partial_rows: int):
+    """Settings for the many small jobs of an iterative loop, restored afterwards.
+
+    Each round shuffles only partial aggregates (tasks x groups x k rows), so
+    adaptive re-planning costs more than it saves; the final aggregate gets
+    one partition per ``ROUND_ROWS_PER_PARTITION`` partial rows.
+    """
+    keys = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    default = int(saved["spark.sql.shuffle.partitions"] or 200)
+    parts = max(1, min(default, partial_rows // ROUND_ROWS_PER_PARTITION + 1))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Broadcast hint only for a side whose row count was checked to be small."""
     return F.broadcast(df) if small else df
