@@ -3,7 +3,7 @@
 Centers are kept in long form, one row per ``(group..., center_id)``. To assign
 points they are pivoted to one wide row per group and joined to the points on
 the group keys; the nearest center is then an unrolled ``least`` over the k
-squared distances plus a ``CASE`` for its id, which stays inside whole-stage
+squared distances plus a ``CASE`` for its id (see :func:`with_nearest`), which stays inside whole-stage
 code generation (higher-order array functions would not). A missing center
 has a null distance, which ``least`` skips, so groups with fewer than k
 centers work unchanged. Ties go to the lowest ``center_id`` because the
@@ -41,23 +41,25 @@ def squared_distance(feat_cols: list[str], center_cols: list[str]) -> Column:
     return total
 
 
-def nearest_struct(feat_cols: list[str], k: int, prefix: str = CENTER_PREFIX) -> Column:
-    """``struct(dist2, center_id)`` of the nearest present center.
+def with_nearest(df: DataFrame, feat_cols: list[str], k: int, prefix: str = CENTER_PREFIX) -> DataFrame:
+    """Adds ``dist2`` and ``center_id`` of the nearest present center to a frame with wide centers.
 
-    The distances are plain doubles: ``least`` of them is the minimum (nulls of
-    missing centers are skipped) and a ``CASE`` picks the lowest center id
-    at that minimum. Comparing structs instead would leave the fast
-    generated-code path.
+    The k squared distances are computed once as columns of their own
+    projection; ``least`` of them is the minimum (nulls of missing centers are
+    skipped) and a ``CASE`` picks the lowest center id at that minimum. Spark
+    keeps the two projections apart because the second uses each distance
+    twice, so no distance is evaluated twice and the generated code stays
+    small even for many dimensions.
     """
-    dists = []
-    for j in range(1, k + 1):
-        cols = [f"{prefix}{j}_{i}" for i in range(len(feat_cols))]
-        dists.append(squared_distance(feat_cols, cols))
-    best = dists[0] if k == 1 else F.least(*dists)
-    pick = F.when(dists[0] == best, F.lit(1))
+    names = [f"_d{j}" for j in range(1, k + 1)]
+    dists = [squared_distance(feat_cols, [f"{prefix}{j}_{i}" for i in range(len(feat_cols))]).alias(n)
+             for j, n in zip(range(1, k + 1), names)]
+    withd = df.select("*", *dists)
+    best = F.col(names[0]) if k == 1 else F.least(*[F.col(n) for n in names])
+    pick = F.when(F.col(names[0]) == best, F.lit(1))
     for j in range(2, k + 1):
-        pick = pick.when(dists[j - 1] == best, F.lit(j))
-    return F.struct(best.alias("dist2"), pick.alias("center_id"))
+        pick = pick.when(F.col(names[j - 1]) == best, F.lit(j))
+    return withd.withColumn("dist2", best).withColumn("center_id", pick).drop(*names)
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame, group_cols: list[str], feat_cols: list[str],
@@ -74,9 +76,7 @@ def assign_nearest(points: DataFrame, centers: DataFrame, group_cols: list[str],
         group_cols = [CONSTANT_GROUP]
     wide = wide_centers(centers, group_cols, feat_cols, k)
     joined = points.join(broadcast_if(wide, centers_small), group_cols)
-    best = nearest_struct(feat_cols, k)
-    return joined.select(*[F.col(c) for c in keep],
-                         best["center_id"].alias("center_id"), best["dist2"].alias("dist2"))
+    return with_nearest(joined, feat_cols, k).select(*[F.col(c) for c in keep], "center_id", "dist2")
 
 
 def cluster_sums(assigned: DataFrame, group_cols: list[str], feat_cols: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoverpoint.operators.assign import CENTER_PREFIX, assign_nearest, cluster_sums, nearest_struct
+from hoverpoint.operators.assign import CENTER_PREFIX, assign_nearest, cluster_sums, with_nearest
 from hoverpoint.session import (POINTS_STORAGE, SMALL_TABLE_ROWS, local_frame, materialize_small,
                                 small_shuffle_rounds)
 
@@ -70,14 +70,13 @@ def _lloyd_on_driver(pts: DataFrame, seed_rows: list, schema: T.StructType, grou
     wide_schema = T.StructType(group_fields + [
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True)
         for j in range(1, k + 1) for i in range(nf)])
-    best = nearest_struct(feat_cols, k)
     with small_shuffle_rounds(spark, pts.rdd.getNumPartitions() * len(active) * k):
-        _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, best)
+        _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol)
     out = [(*g, cid, *c) for g, cs in centers.items() for cid, c in sorted(cs.items())]
     return local_frame(spark, out, schema)
 
 
-def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, best) -> None:
+def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol) -> None:
     ng, nf = len(group_cols), len(feat_cols)
     working, in_working = pts, len(active)
     try:
@@ -87,7 +86,7 @@ def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k,
             if len(active) * 2 <= in_working:
                 working = _shrink(working, pts, active, wide_schema, group_cols)
                 in_working = len(active)
-            _one_round(working, centers, active, wide_schema, group_cols, feat_cols, k, tol, best, ng, nf)
+            _one_round(working, centers, active, wide_schema, group_cols, feat_cols, k, tol, ng, nf)
     finally:
         if working is not pts:
             working.unpersist()
@@ -105,7 +104,7 @@ def _shrink(working: DataFrame, original: DataFrame, active: set, wide_schema: T
 
 
 def _one_round(pts: DataFrame, centers: dict, active: set, wide_schema: T.StructType, group_cols: list[str],
-               feat_cols: list[str], k: int, tol: float, best, ng: int, nf: int) -> None:
+               feat_cols: list[str], k: int, tol: float, ng: int, nf: int) -> None:
     """One Lloyd round for the active groups: a single scan-join-aggregate job, then moves on the driver."""
     wide_rows = []
     for g in active:
@@ -114,8 +113,8 @@ def _one_round(pts: DataFrame, centers: dict, active: set, wide_schema: T.Struct
             c = centers[g].get(j)
             vals.extend(c if c is not None else [None] * nf)
         wide_rows.append((*g, *vals))
-    stats = (_attach_centers(pts, wide_rows, wide_schema, group_cols)
-             .select(*group_cols, best["center_id"].alias("center_id"), *feat_cols)
+    stats = (with_nearest(_attach_centers(pts, wide_rows, wide_schema, group_cols), feat_cols, k)
+             .select(*group_cols, "center_id", *feat_cols)
              .groupBy(*group_cols, "center_id")
              .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"sum_{f}") for f in feat_cols])
              .collect())

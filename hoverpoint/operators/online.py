@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoverpoint.operators.assign import CENTER_PREFIX, nearest_struct
+from hoverpoint.operators.assign import CENTER_PREFIX, with_nearest
 from hoverpoint.session import local_frame
 
 # The task code of this module runs in Python workers; ship it with the closure
@@ -106,9 +106,8 @@ def batch_statistics(points: DataFrame, guesses: dict[int, list[Center]], k: int
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True) for j in range(1, k + 1) for i in range(2)])
     rows = [(b, *[v for c in state for v in c[:2]]) for b, state in guesses.items()]
     wide = local_frame(spark, rows, schema)
-    best = nearest_struct(["lon", "lat"], k)
-    out = (points.join(F.broadcast(wide), "batch_id")
-           .select("batch_id", best["center_id"].alias("center_id"), "lon", "lat", best["dist2"].alias("dist2"))
+    out = (with_nearest(points.join(F.broadcast(wide), "batch_id"), ["lon", "lat"], k)
+           .select("batch_id", "center_id", "lon", "lat", "dist2")
            .groupBy("batch_id", "center_id")
            .agg(F.count(F.lit(1)).alias("m"), F.sum("lon").alias("s_lon"), F.sum("lat").alias("s_lat"),
                 F.sum("dist2").alias("s_d2"))

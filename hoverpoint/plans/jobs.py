@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hoverpoint.functions import numbers as N
 from hoverpoint.operators import cleaning
-from hoverpoint.operators.kmeans import DEFAULT_MAX_ITER, DEFAULT_TOL, assign_final, lloyd_rounds
+from hoverpoint.operators.kmeans import DEFAULT_MAX_ITER, DEFAULT_TOL
 from hoverpoint.operators.seeds import first_distinct_seeds
 from hoverpoint.plans import batch as B
-from hoverpoint.session import POINTS_STORAGE, materialize_small, spread, work_path
+from hoverpoint.session import POINTS_STORAGE, spread, work_path
 from hoverpoint.sinks.tables import overwrite_table
 from hoverpoint.sources import messages as M
 from hoverpoint.sources.history import read_history_csv_lines, split_csv_lines
@@ -124,21 +124,23 @@ def history_centers_from_csv(spark: SparkSession, csv_path: str, store_path: str
 def embeddings_kmeans(spark: SparkSession, data_dir: str, k: int = 10, dims: int = 64,
                       max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> DataFrame:
     """k-means on the embedding vectors, seeded with the first k distinct vectors by id."""
+    from hoverpoint.operators.vectors import lloyd_vectors
+    from hoverpoint.session import local_frame
+    from pyspark.sql import types as T
+
     emb = read_table(spark, data_dir, EMBEDDINGS)
-    feats = [f"x{i}" for i in range(dims)]
     vec = F.col("embedding")
     ok = vec.isNotNull() & (F.size(vec) == dims) & F.forall(vec, lambda v: N.is_finite(v))
-    pts = emb.where(ok).select("vec_id", *[vec[i].cast("double").alias(f) for i, f in enumerate(feats)])
-    pts = spread(pts).persist(POINTS_STORAGE)
+    pts = spread(emb.where(ok).select("vec_id", F.transform(vec, lambda v: v.cast("double")).alias("vec")))
+    pts = pts.persist(POINTS_STORAGE)
     try:
-        seeds = first_distinct_seeds(pts.withColumn("_g", F.lit(0)), ["_g"], feats, ["vec_id"], k).drop("_g")
-        centers = lloyd_rounds(pts.select(*feats), seeds, [], feats, k, max_iter, tol, persist_points=False)
-        centers, _ = materialize_small(centers)
-        sizes = assign_final(pts.select(*feats), centers, [], feats, k).groupBy("center_id").agg(
-            F.count(F.lit(1)).alias("n"))
-        sizes, _ = materialize_small(sizes)
+        seeds = first_distinct_seeds(pts.withColumn("_g", F.lit(0)), ["_g"], ["vec"], ["vec_id"], k)
+        seed_rows = [r["vec"] for r in seeds.orderBy("center_id").collect()]
+        centers, final = lloyd_vectors(pts.select("vec"), "vec", seed_rows, max_iter, tol)
     finally:
         pts.unpersist()
-    return (centers.join(sizes, "center_id", "left")
-            .select("center_id", F.array(*[F.col(f) for f in feats]).alias("centroid"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    rows = [(j, c, int(final.get(j, (0,))[0])) for j, c in enumerate(centers, 1)]
+    schema = T.StructType([T.StructField("center_id", T.IntegerType(), False),
+                           T.StructField("centroid", T.ArrayType(T.DoubleType()), False),
+                           T.StructField("n", T.LongType(), False)])
+    return local_frame(spark, rows, schema)

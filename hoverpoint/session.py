@@ -58,6 +58,8 @@ def _sql_literal(v, dtype: T.DataType) -> str:
         return f"{int(v)}L" if isinstance(dtype, T.LongType) else str(int(v))
     if isinstance(dtype, T.BooleanType):
         return "TRUE" if v else "FALSE"
+    if isinstance(dtype, T.ArrayType):
+        return "array(" + ", ".join(_sql_literal(x, dtype.elementType) for x in v) + ")"
     if isinstance(dtype, T.DateType):
         return f"DATE'{v.isoformat()}'"
     if isinstance(dtype, T.StringType):

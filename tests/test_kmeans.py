@@ -55,7 +55,10 @@ def test_seed_retry_when_head_is_all_duplicates(spark):
 def test_hours_are_independent(spark, sf001):
     full = batch.hourly_centers(spark, sf001).where("hour = 7").orderBy("center_id").collect()
     alone = batch.hourly_centers(spark, sf001, hours=(7,)).orderBy("center_id").collect()
-    assert [tuple(r) for r in full] == [tuple(r) for r in alone]
+    # the same points summed in another partition order agree up to rounding
+    assert [(r.hour, r.center_id) for r in full] == [(r.hour, r.center_id) for r in alone]
+    for a, b in zip(full, alone):
+        assert abs(a.lon - b.lon) < 1e-12 and abs(a.lat - b.lat) < 1e-12
 
 
 def test_cost_not_above_seed_cost(spark, sf001):
