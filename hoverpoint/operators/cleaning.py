@@ -54,14 +54,19 @@ def with_status(history: DataFrame) -> DataFrame:
     return typed.withColumn("status", status)
 
 
-def valid_points(history: DataFrame, extra: list[str | Column] = ()) -> DataFrame:
+def valid_points(history: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Typed positions usable for clustering: ``rec_id, lon, lat, epoch, hour``.
 
-    Repeated lines stay repeated. ``extra`` selects further expressions over
-    the typed row (raw columns or the ``t_*`` values).
+    Repeated lines stay repeated. ``extra`` names further raw columns to keep. A header line can never be valid (its ``lon`` reads
+    ``lon``), so no header test is needed here, and the scan reads only the
+    four columns used (the long free-text ``note`` column is never read).
     """
-    s = with_status(history).where(F.col("status") == STATUS_OK)
-    return s.select(
+    lon = N.parse_finite("lon")
+    lat = N.parse_finite("lat")
+    epoch = N.parse_epoch("time_hour")
+    typed = history.select("rec_id", *extra, lon.alias("t_lon"), lat.alias("t_lat"), epoch.alias("t_epoch"))
+    ok = typed.where(F.col("t_lon").isNotNull() & F.col("t_lat").isNotNull() & F.col("t_epoch").isNotNull())
+    return ok.select(
         "rec_id",
         F.col("t_lon").alias("lon"),
         F.col("t_lat").alias("lat"),

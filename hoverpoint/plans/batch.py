@@ -33,7 +33,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, table_path(data_dir, SIGNAL_HISTORY))
 
 
-def valid_points(spark: SparkSession, data_dir: str, extra: list[str | Column] = ()) -> DataFrame:
+def valid_points(spark: SparkSession, data_dir: str, extra: list[str] = ()) -> DataFrame:
     """Valid history points: ``rec_id, lon, lat, epoch, hour`` plus ``extra``."""
     return cleaning.valid_points(history(spark, data_dir), extra=list(extra))
 
