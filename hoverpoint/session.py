@@ -17,7 +17,7 @@ SMALL_TABLE_ROWS = 200_000
 # Partial aggregate rows per final-aggregate partition in the rounds of a loop.
 ROUND_ROWS_PER_PARTITION = 200_000
 
-POINTS_STORAGE = StorageLevel.MEMORY_AND_DISK
+POINTS_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def checkpoint_root(spark: SparkSession) -> str:
