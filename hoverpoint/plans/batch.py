@@ -2,7 +2,7 @@
 
 Every public function takes ``(spark, data_dir)`` plus keyword parameters and
 returns a DataFrame; ``data_dir`` is a folder holding the landed tables.
-The reference's settings are the defaults: five centers per UTC hour, at most
+Defaults: five centers per UTC hour, at most
 100 rounds, tolerance 1e-4, seeds the first distinct points in record order.
 """
 

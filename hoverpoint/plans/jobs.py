@@ -41,11 +41,14 @@ def store_signals(history: DataFrame, table_path_out: str, rejects_path: str) ->
     """Write valid points partitioned by UTC hour, and rejected rows with a reason apart.
 
     Partitioning by hour lets every hourly query prune to the hours it needs.
+    Rows are only sorted by hour within each task, not shuffled by hour, so a
+    busy hour is written by all tasks in parallel rather than by one.
     """
     typed = _store_columns(history)
     ok = typed.where(F.col("status") == cleaning.STATUS_OK).select(
         "rec_id", "device_key", "lon", "lat", "epoch", "hour", "rssi")
-    overwrite_table(ok.repartition("hour"), table_path_out, partition_by=["hour"])
+    overwrite_table(ok.sortWithinPartitions("hour"), table_path_out, partition_by=["hour"],
+                    options={"maxRecordsPerFile": "5000000"})
     bad = typed.where(~F.col("status").isin(cleaning.STATUS_OK, cleaning.STATUS_HEADER)).select(
         "rec_id", F.col("raw_lon").alias("lon"), F.col("raw_lat").alias("lat"), "time_hour",
         F.col("status").alias("reason"))

@@ -129,3 +129,20 @@ def test_sampled_seeds_are_data_points(spark, sf0001):
         distinct.setdefault(h, set()).add((lon, lat))
     assert len(seeds) == sum(min(5, len(v)) for v in distinct.values())
     assert len({(r.hour, r.center_id) for r in seeds}) == len(seeds)
+
+
+def test_seed_head_is_limited_before_the_shuffle(spark, sf001):
+    import contextlib
+    import io
+
+    from hoverpoint.operators.seeds import _head_distinct
+
+    pts = batch.clustering_points(spark, sf001)
+    order = [F.col("rid").asc_nulls_last(), F.col("lon"), F.col("lat")]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        _head_distinct(pts, ["hour"], ["lon", "lat"], order, 5, 40).explain()
+    plan = out.getvalue()
+    partial = plan.index("WindowGroupLimit [hour")
+    assert "Partial" in plan and plan.rfind("Exchange hashpartitioning(hour") < plan.rfind("Partial")
+    assert partial >= 0
