@@ -294,3 +294,21 @@ def centers_refresh_upsert(spark: SparkSession, data_dir: str, hours: tuple[int,
     overwrite_table(stored_centers(spark, data_dir), path)
     rerun = hourly_centers(spark, data_dir, hours=hours)
     return upsert_hours(spark, path, rerun, path + "-merged").select(*CENTER_COLUMNS)
+
+
+def hourly_center_drift(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """How far a refit moves each stored center: distance per (hour, center_id) present in both.
+
+    Refits the hourly centers from the history and joins them to the stored
+    table on hour and center number (both small, so the join is broadcast),
+    to decide whether a rerun changes the drone placement enough to replace
+    the stored centers.
+    """
+    new = hourly_centers(spark, data_dir, k).select(
+        "hour", "center_id", F.col("lon").alias("new_lon"), F.col("lat").alias("new_lat"))
+    old, small = materialize_small(stored_centers(spark, data_dir))
+    both = new.join(F.broadcast(old) if small else old, ["hour", "center_id"])
+    moved = F.sqrt((F.col("new_lon") - F.col("lon")) * (F.col("new_lon") - F.col("lon"))
+                   + (F.col("new_lat") - F.col("lat")) * (F.col("new_lat") - F.col("lat")))
+    return both.select("hour", "center_id", F.col("lon").alias("stored_lon"), F.col("lat").alias("stored_lat"),
+                       "new_lon", "new_lat", moved.alias("moved"))

@@ -146,3 +146,13 @@ def test_seed_head_is_limited_before_the_shuffle(spark, sf001):
     partial = plan.index("WindowGroupLimit [hour")
     assert "Partial" in plan and plan.rfind("Exchange hashpartitioning(hour") < plan.rfind("Partial")
     assert partial >= 0
+
+
+def test_center_drift_is_distance_to_stored(spark, sf001):
+    drift = {(r.hour, r.center_id): r.moved for r in batch.hourly_center_drift(spark, sf001).collect()}
+    new = {(r.hour, r.center_id): (r.lon, r.lat) for r in batch.hourly_centers(spark, sf001).collect()}
+    old = {(r.hour, r.center_id): (r.lon, r.lat) for r in batch.stored_centers(spark, sf001).collect()}
+    assert drift.keys() == new.keys() & old.keys()
+    for key, moved in drift.items():
+        (a, b), (c, d) = new[key], old[key]
+        assert abs(moved - ((a - c) ** 2 + (b - d) ** 2) ** 0.5) < 1e-9
