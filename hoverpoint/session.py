@@ -21,7 +21,10 @@ POINTS_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
