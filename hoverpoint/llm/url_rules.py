@@ -21,6 +21,8 @@ RULES = (
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "poker", "spam", "xxx")
 #: Hex digits of the short hash on which URLs meet rules.
 SHORT = 8
+#: Host and path of an URL.
+ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
 def rule_table(spark: SparkSession, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -29,6 +31,12 @@ def rule_table(spark: SparkSession, rules: tuple[tuple[str, str, str], ...] = RU
     return local_frame(spark, list(rules), schema)
 
 
+def host_of(url: Column) -> Column:
+    """The host: after the first "://" up to a slash, question mark, hash or the end, A-Z folded; else empty."""
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), ADDRESS, 1)
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def _expressions(host: Column, path: Column, lengths: list[int]) -> Column:
     """Every host suffix joined with every start of the path that is as long as some rule's."""
     labels = F.split(host, r"\.")
@@ -50,16 +58,14 @@ def judge_urls(urls: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...]
     rules on a short hash prefix, and the full digest confirms. Only the distinct lengths of
     the rules' paths come to the driver; an URL's length bounds them.
     """
-    address = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     rules = (rules.where("rule_host is not null and rule_path is not null")
              .withColumn("rule", F.concat("rule_host", "rule_path")).withColumn("full", digest(F.concat("rule_host", F.lit("\n"), "rule_path")))
              .select("rule", "rule_verdict", "full", F.substring("full", 1, SHORT).alias("short"), F.char_length("rule_path").alias("n")).distinct())
     lengths = sorted(r.n for r in rules.select("n").distinct().collect()) or [0]
     known = (urls.select(F.coalesce("url", F.lit("")).alias("address")).distinct()
-             .withColumn("host", F.translate(F.regexp_extract("address", address, 1), upper, lower))
-             .withColumn("path", F.regexp_extract("address", address, 2)))
+             .withColumn("host", host_of(F.col("address")))
+             .withColumn("path", F.regexp_extract("address", ADDRESS, 2)))
     wanted = (known.select("address", F.explode(_expressions(F.col("host"), F.col("path"), lengths)).alias("expression"))
               .withColumn("wanted", digest(F.col("expression"))).withColumn("short", F.substring("wanted", 1, SHORT)))
     best = F.max(F.struct(F.char_length("rule").alias("length"), (F.col("rule_verdict") == "block").alias("blocks"), "rule", "rule_verdict"))
