@@ -9,14 +9,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hoverpoint.llm.tables import documents
+from hoverpoint.llm.words import slices, text_bytes, word_hashes, word_spans
 
 #: Closes every document.
 END_ID = 2
+#: A special token of the tokenizer.
+MARK = "<|endoftext|>"
 #: Costs of a cut, in tokens of padding: between sentences, and inside one.
 SENTENCE_CUT, WORD_CUT = 8, 200
 #: Tokens after which a long sentence may be cut.
@@ -30,38 +32,51 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins anything across white space.
 
-    Each distinct word is tokenized once and then looked up.
+    Each distinct word, told by its 64-bit hash, is tokenized once and then looked up.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, int] = {}
-        self.ids, self.begin = [np.zeros(0, np.uint32)], [0]
-
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = len(self.begin) - 1
-            self.ids.append(np.array(found.ids, np.uint32))
-            self.begin.append(self.begin[-1] + len(found.ids))
-        self.ids = [np.concatenate(self.ids)]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self.mark = self.tokenizer.token_to_id(MARK)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Tokenize new words, many in one text with a special token after each."""
+        texts = [MARK.join([*words[k : k + 4096], ""]) for k in range(0, len(words), 4096)]
+        new = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        marks = np.flatnonzero(new == self.mark)
+        self.known.update(zip(hashes, range(len(self.begin) - 1, len(self.begin) - 1 + len(words))))
+        self.begin = np.concatenate([self.begin, len(self.ids) + marks - np.arange(len(marks))])
+        self.ids = np.concatenate([self.ids, new[new != self.mark]])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text begins."""
-        parts = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), r"[ \t\n\v\f\r]+")
-        words = parts.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        hashes, first = word_hashes(data, offsets)
+        if MARK.encode() in data.tobytes():  # its words can't be told from the marks
+            texts = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+            found = [[*e.ids, END_ID] for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.concatenate(found).astype(np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in found])])
+        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > MOST_WORDS:
-            self.known, self.ids, self.begin = {}, [np.zeros(0, np.uint32)], [0]
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        begin, at = np.array(self.begin), np.array([self.known[w] for w in distinct], np.int64)
-        which = at[words.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
-        sizes = begin[which + 1] - begin[which]
+            self._forget()
+        distinct = distinct.tolist()
+        if new := [k for k, h in enumerate(distinct) if h not in self.known]:
+            starts, ends, _ = word_spans(data, offsets)
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+            text = data.tobytes()
+            self._learn([distinct[k] for k in new], [text[a:b].decode() for a, b in spans])
+        which = np.array([self.known[h] for h in distinct], np.int64)[which]
+        begin = self.begin[which]
+        sizes = self.begin[which + 1] - begin
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[0][np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], sizes)]
-        edges = ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], sizes)]
+        edges = ends[first]
         return np.insert(ids, edges[1:], END_ID).astype(np.uint32), edges + np.arange(len(edges))
 
 
@@ -136,10 +151,10 @@ def _packer(path: str, size: int):
             return pa.RecordBatch.from_arrays(list(map(pa.array, out)), ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for a in range(0, len(batch), 256):
-                part = batch.slice(a, 256)
-                new, edges = tokenizer.encode(part.column("text"))
-                docs = np.concatenate([docs, np.stack([part.column("doc_id").fill_null(-1).to_numpy(), edges[:-1] + len(ids), np.diff(edges)], axis=1)])
+            data, offsets = text_bytes(batch.column("text"))
+            for a, b in slices(offsets):
+                new, edges = tokenizer.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                docs = np.concatenate([docs, np.stack([batch.column("doc_id").slice(a, b - a).fill_null(-1).to_numpy(), edges[:-1] + len(ids), np.diff(edges)], axis=1)])
                 ids = np.concatenate([ids, new])
                 if len(ids) >= BLOCK_TOKENS:
                     yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], stops), size))
