@@ -25,6 +25,8 @@ SENTENCE_CUT, WORD_CUT = 8, 200
 STRIDE = 64
 #: Tokens packed at once, and words whose ids are remembered.
 BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 19
+#: New words tokenized in one text; longer texts take more time a word.
+TEXT_WORDS = 256
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -32,7 +34,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins anything across white space.
 
-    Each distinct word, told by its 64-bit hash, is tokenized once and then looked up.
+    It also has to fold A-Z itself. Each distinct word, told by its 64-bit hash, is tokenized
+    once and then looked up.
     """
 
     def __init__(self, path: str):
@@ -48,7 +51,7 @@ class WordTokenizer:
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         """Tokenize new words, many in one text with a special token after each."""
-        texts = [MARK.join([*words[k : k + 4096], ""]) for k in range(0, len(words), 4096)]
+        texts = [MARK.join([*words[k : k + TEXT_WORDS], ""]) for k in range(0, len(words), TEXT_WORDS)]
         new = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         marks = np.flatnonzero(new == self.mark)
         self.known.update(zip(hashes, range(len(self.begin) - 1, len(self.begin) - 1 + len(words))))
@@ -57,7 +60,7 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text begins."""
-        hashes, first = word_hashes(data, offsets)
+        hashes, first = word_hashes(data, offsets, lower=True)
         if MARK.encode() in data.tobytes():  # its words can't be told from the marks
             texts = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
             found = [[*e.ids, END_ID] for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -133,6 +136,7 @@ def _packer(path: str, size: int):
     """Arrow function: the documents of a partition, in order, to pieces of sequences."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer, stops = WordTokenizer(path), sentence_ends(path)
         sequence = TaskContext.get().partitionId() << 33
         ids, docs = np.zeros(0, np.uint32), np.zeros((0, 3), np.int64)  # docs: id, begin in ids, tokens
