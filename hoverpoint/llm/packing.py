@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ SENTENCE_CUT, WORD_CUT = 8, 200
 #: Tokens after which a long sentence may be cut.
 STRIDE = 64
 #: Tokens packed at once, and words whose ids are remembered.
-BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 19
+BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 21
 #: New words tokenized in one text; longer texts take more time a word.
 TEXT_WORDS = 256
 
@@ -43,20 +44,18 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.token_to_id(MARK)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Tokenize new words, many in one text with a special token after each."""
+        #: Ids of the tokens that end a word with a full stop, question or exclamation mark.
+        self.stops = np.array([i for t, i in self.tokenizer.get_vocab().items() if t.endswith((".</w>", "!</w>", "?</w>"))], np.uint32)
+        #: Hashes of known words in order, where each one's ids are listed, and the lists.
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and where each word's end: many in one text with a special token after each."""
         texts = [MARK.join([*words[k : k + TEXT_WORDS], ""]) for k in range(0, len(words), TEXT_WORDS)]
         new = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         marks = np.flatnonzero(new == self.mark)
-        self.known.update(zip(hashes, range(len(self.begin) - 1, len(self.begin) - 1 + len(words))))
-        self.begin = np.concatenate([self.begin, len(self.ids) + marks - np.arange(len(marks))])
-        self.ids = np.concatenate([self.ids, new[new != self.mark]])
+        return new[new != self.mark], marks - np.arange(len(marks))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text begins."""
@@ -66,28 +65,37 @@ class WordTokenizer:
             found = [[*e.ids, END_ID] for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return np.concatenate(found).astype(np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in found])])
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_WORDS:
-            self._forget()
-        distinct = distinct.tolist()
-        if new := [k for k, h in enumerate(distinct) if h not in self.known]:
+        at = np.searchsorted(self.hashes, distinct)
+        inside = np.minimum(at, max(0, len(self.hashes) - 1))
+        new = np.flatnonzero(self.hashes[inside] != distinct) if len(self.hashes) else np.arange(len(distinct))
+        place = self.place[inside] if len(self.hashes) else np.zeros(len(distinct), np.int64)
+        begin, ids = self.begin, self.ids
+        if len(new):
             starts, ends, _ = word_spans(data, offsets)
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
             text = data.tobytes()
-            self._learn([distinct[k] for k in new], [text[a:b].decode() for a, b in spans])
-        which = np.array([self.known[h] for h in distinct], np.int64)[which]
-        begin = self.begin[which]
-        sizes = self.begin[which + 1] - begin
+            found, word_ends = self._tokenize([text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())])
+            place[new] = len(begin) - 1 + np.arange(len(new))
+            begin, ids = np.concatenate([begin, len(ids) + word_ends]), np.concatenate([ids, found])
+            if len(self.hashes) < MOST_WORDS:  # later words are tokenized anew each time
+                self.hashes, self.place = np.insert(self.hashes, at[new], distinct[new]), np.insert(self.place, at[new], place[new])
+                self.begin, self.ids = begin, ids
+        which = place[which]
+        sizes = begin[which + 1] - begin[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], sizes)]
+        ids = ids[np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], sizes)]
         edges = ends[first]
         return np.insert(ids, edges[1:], END_ID).astype(np.uint32), edges + np.arange(len(edges))
 
 
-def sentence_ends(path: str) -> np.ndarray:
-    """Ids of the tokens that end a word with a full stop, question or exclamation mark."""
-    from tokenizers import Tokenizer
+def process_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, with the words that earlier tasks have met.
 
-    return np.array(sorted(i for t, i in Tokenizer.from_file(path).get_vocab().items() if t.removesuffix("</w>").endswith((".", "!", "?")) and t.endswith("</w>")), np.uint32)
+    Task code travels by value and keeps no globals from one task to the next, so it is held in `sys`.
+    """
+    held = sys.__dict__.setdefault("_word_tokenizers", {})
+    if path not in held:
+        held[path] = WordTokenizer(path)
+    return held[path]
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
@@ -137,7 +145,7 @@ def _packer(path: str, size: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer, stops = WordTokenizer(path), sentence_ends(path)
+        tokenizer = process_tokenizer(path)
         sequence = TaskContext.get().partitionId() << 33
         ids, docs = np.zeros(0, np.uint32), np.zeros((0, 3), np.int64)  # docs: id, begin in ids, tokens
 
@@ -161,9 +169,9 @@ def _packer(path: str, size: int):
                 docs = np.concatenate([docs, np.stack([batch.column("doc_id").slice(a, b - a).fill_null(-1).to_numpy(), edges[:-1] + len(ids), np.diff(edges)], axis=1)])
                 ids = np.concatenate([ids, new])
                 if len(ids) >= BLOCK_TOKENS:
-                    yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], stops), size))
+                    yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], tokenizer.stops), size))
         if len(ids) > size:
-            yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], stops), size))
+            yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], tokenizer.stops), size))
         if len(ids):  # the open rest becomes sequences of falling powers of two, which need no padding
             powers = [1 << k for k in range(len(ids).bit_length(), -1, -1) if len(ids) >> k & 1]
             yield pieces(np.cumsum(powers).tolist())
