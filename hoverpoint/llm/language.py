@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoverpoint.llm.tables import documents
+from hoverpoint.llm.tables import documents, packed, unpacked
 from hoverpoint.llm.words import mix, slices, text_bytes
 
 #: N-grams of 1 to 3 characters are told apart by hashes of so many bits.
@@ -142,5 +142,5 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, least_score: float = 0.2) -> DataFrame:
     """The documents written in one of the languages that `docs` names, by their text alone."""
-    judged = identify_language(docs, language_profiles(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(docs.columns)
+    judged = identify_language(packed(docs), language_profiles(docs))
+    return unpacked(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)), docs.columns)

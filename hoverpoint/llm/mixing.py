@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoverpoint.llm.tables import documents, saved
+from hoverpoint.llm.tables import documents, packed, saved, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source whose sizes are summed up in one window.
@@ -88,9 +88,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     plan = (mix_schedule(docs).select("doc_id", "source", "size", "source_size", "target", "finish", F.posexplode("takes").alias("turn", "words")).where("words > 0")
             .groupBy("doc_id", "source", "size", "turn", "words").agg(F.min(F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).alias("finish"))
             .toDF("of", "from_source", "size", "turn", "words", "finish"))
-    whole = F.col("words") >= F.col("size")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), F.col("words").cast("int")), "")
-    mixed = (docs.join(plan, (F.col("doc_id") == F.col("of")) & _same(F.col("source"), F.col("from_source")))
-             .withColumn("text", F.when(whole, F.col("text")).otherwise(start))
-             .withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.char_length("text"))))
-    return mixed.orderBy("finish", "doc_id", "turn").select(docs.columns)
+    start = r"array_join(slice(regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0), 1, cast(words as int)), '')"
+    mixed = (packed(docs).join(plan, (F.col("doc_id") == F.col("of")) & _same(F.col("rest.source"), F.col("from_source")))
+             .withColumn("text", F.when(F.col("words") >= F.col("size"), F.col("text")).otherwise(F.expr(start))))
+    return unpacked(mixed.orderBy("finish", "doc_id", "turn"), docs.columns,
+                    n_chars="if(words >= size, rest.n_chars, cast(char_length(text) as bigint))")

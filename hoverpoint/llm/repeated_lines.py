@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverpoint.llm.tables import documents, saved
+from hoverpoint.llm.tables import documents, packed, saved, unpacked
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -128,4 +128,4 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without the long lines that five or more of them share; n_chars follows the text."""
-    return clean_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return unpacked(clean_repeated_lines(packed(docs)), docs.columns, n_chars="cast(char_length(text) as bigint)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoverpoint.session import work_path
 
@@ -26,3 +27,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed web pages: page_id, url, html."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one struct, so that no name among them can clash."""
+    return docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(docs: DataFrame, columns: list[str], **changed: str) -> DataFrame:
+    """The given columns again; `changed` maps a column to an SQL expression that replaces it."""
+    value = lambda c: F.expr(changed[c]) if c in changed else F.col("text") if c == "text" else F.col("rest").getField(c)
+    return docs.select(*[value(c).alias(c) for c in columns])

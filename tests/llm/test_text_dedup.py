@@ -5,8 +5,9 @@ import random
 import re
 
 from hoverpoint.llm.components import connected_components
+from hoverpoint.llm.language import keep_known_languages
 from hoverpoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from hoverpoint.llm.repeated_lines import LineRuns, clean_repeated_lines
+from hoverpoint.llm.repeated_lines import LineRuns, clean_repeated_lines, drop_repeated_lines
 from hoverpoint.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,3 +89,10 @@ def test_repeated_passages_match_brute_force(make_docs):
         gone = {p for k in range(len(w) - size + 1) if first[tuple(w[k : k + size])] < row.doc_id for p in range(k, k + size)}
         assert (row.n_words, row.n_removed, row.kept_text) == (len(w), len(gone), " ".join(x for p, x in enumerate(w) if p not in gone))
     assert remove_repeated_passages(make_docs(texts).limit(0)).count() == 0
+
+
+def test_filtering_stages_keep_clashing_columns(spark, make_docs):
+    docs = make_docs(["the first of all texts", "of the second text", None])
+    for stage in (keep_known_languages, drop_repeated_lines, drop_near_duplicates):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {r.score for r in kept.collect()} == {7}
