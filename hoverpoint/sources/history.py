@@ -25,56 +25,38 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _header_names(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the first line of the history files.
-
-    Reads one line through the text source; the files of one landing share
-    their header.
-    """
+    """Column names from the first line of the history files; the files of one landing share it."""
     first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
-    if not first:
-        return list(HISTORY_COLUMNS)
-    return first[0][0].rstrip("\r").split(",")
+    return first[0][0].rstrip("\r").split(",") if first else list(HISTORY_COLUMNS)
 
 
 def read_history_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every data line of headered, unquoted comma-separated files.
 
-    The first line of each file names the columns and is skipped; each other
-    line is split on every comma. Lines with the wrong number of fields keep
-    their raw text in ``_malformed_line`` (other columns are then unreliable);
-    good lines have it null. Empty fields read as null; spaces and case stay.
+    The first line of each file names the columns and is skipped; each other line is split on every comma.
+    Lines with the wrong number of fields keep their raw text in
+    ``_malformed_line`` and have null columns; good lines have it null. Empty fields
+    read as null; spaces and case stay.
     """
     names = _header_names(spark, path)
-    schema = T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in names]
-        + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-    )
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("comment", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    # with a separator that no line holds, the CSV source gives whole lines and skips each file's first
+    whole = {"header": True, "enforceSchema": True, "sep": "\u0001", "quote": "\u0000", "escape": "\u0000", "comment": "\u0000"}
+    lines = spark.read.schema("line string").options(**whole).csv(path).select("line", F.col("_metadata.file_path").alias("_source_file"))
+    fields = lines.withColumn("fields", F.split("line", ",", -1))
+    good = F.size("fields") == len(names)
+    return fields.select(
+        *[F.when(good & (F.col("fields")[i] != ""), F.col("fields")[i]).alias(n) for i, n in enumerate(names)],
+        F.when(~good, F.col("line")).alias(CORRUPT_COLUMN), "_source_file")
 
 
 def split_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the output of :func:`read_history_csv_lines` into (good, malformed).
 
     The good rows carry the history columns; the malformed rows carry the raw
-    line text and the file it came from. The lines are persisted because Spark
-    refuses queries that read only the malformed-line column of an unread scan.
+    line text and the file it came from.
     """
-    tagged = lines.withColumn("_source_file", F.col("_metadata.file_path")).persist()
-    good = tagged.where(F.col(CORRUPT_COLUMN).isNull()).select(*HISTORY_COLUMNS)
-    bad = tagged.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+    good = lines.where(F.col(CORRUPT_COLUMN).isNull()).select(*HISTORY_COLUMNS)
+    bad = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col(CORRUPT_COLUMN).alias("line"), F.col("_source_file").alias("file"),
         F.lit("wrong_field_count").alias("reason"),
     )

@@ -42,19 +42,22 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed record files in ``folder`` as a stream (files are picked up as they land).
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Landed records as a stream: a table's folder, whose files are picked up as they land, or a single file.
 
-    A broker source gives the same columns:
-    ``spark.readStream.format("kafka").option("subscribe", topic)...``.
+    A broker gives the same columns: pass ``format="kafka"`` and its ``options``; ``path`` is then not used.
     """
-    r = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
+    r = spark.readStream.format(format).options(**(options or {}))
+    if format == "kafka":
+        return r.load()
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        path, name = path.rstrip("/").rsplit("/", 1)
+        r = r.option("pathGlobFilter", name)
+    return r.schema(RECORD_SCHEMA).load(path)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

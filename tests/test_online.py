@@ -114,3 +114,20 @@ def test_new_checkpoint_refuses_old_state(spark, sf0001):
     shutil.rmtree(f"{root}/checkpoint")  # the test made this folder itself
     with pytest.raises(ValueError):
         fresh.start_stream(live.landed_stream(spark, sf0001), trigger={"availableNow": True})
+
+
+@pytest.mark.parametrize("layout", ["folder", "file per broker partition"])
+def test_order_of_arrival_does_not_matter(spark, sf0001, layout):
+    """Records of one broker partition after another are up to an hour late; each one still counts."""
+    root = tempfile.mkdtemp(dir="/tmp")
+    recs = M.read_messages(spark, f"{sf0001}/position_messages.parquet")
+    recs = recs.repartition(3) if layout == "folder" else recs.repartitionByRange(4, "partition")
+    recs.write.parquet(f"{root}/position_messages.parquet")
+    job = run_to_end(live.default_start_job(spark, sf0001, f"{root}/state"), live.landed_stream(spark, root, max_files_per_trigger=1))
+    replay = stream.stream_kmeans(spark, sf0001).orderBy("center_id").collect()
+    got = job.final_state().orderBy("center_id").collect()
+    assert [r.weight for r in got] == [r.weight for r in replay]
+    assert all(abs(a.lon - b.lon) + abs(a.lat - b.lat) < 1e-9 for a, b in zip(got, replay))
+    assert job.model_state().groupBy("batch_id").count().where("count <> 5").count() == 0
+    points = live.stream_source(spark, root, max_files_per_trigger=1)
+    assert points.count() == live.stream_source(spark, sf0001).count()
