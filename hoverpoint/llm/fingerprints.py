@@ -171,11 +171,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
-def edit_resistance(docs: DataFrame, blocks: int = 256) -> DataFrame:
+def edit_resistance(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """How alike fingerprints stay when the second half of a text gives way to the start of the next document.
 
     Returns a row for each document with a doc_id; a lone document is its own next one.
+    By default there are as many blocks as the input has partitions, 256 at least.
     """
+    blocks = blocks or max(256, docs.rdd.getNumPartitions())
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return with_next(docs, blocks).mapInArrow(_compare, schema)
 
