@@ -32,16 +32,17 @@ DEFAULT_TOL = 1e-4
 
 def lloyd_rounds(points: DataFrame, seeds: DataFrame, group_cols: list[str], feat_cols: list[str],
                  k: int, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-                 persist_points: bool = True) -> DataFrame:
+                 persist_points: bool = True, shrink: bool = True) -> DataFrame:
     """Run Lloyd rounds from ``seeds`` until each group converges or ``max_iter``.
 
     ``points`` holds the group and feature columns; ``seeds`` holds
     ``(group..., center_id, features...)``. Returns the final centers in the
-    same layout. A center that gets no points keeps its place.
+    same layout. A center that gets no points keeps its place. With ``shrink``,
+    points of groups that still move are stored apart as their number falls.
     """
     if not group_cols:
         out = lloyd_rounds(points.withColumn("_g", F.lit(0)), seeds.withColumn("_g", F.lit(0)),
-                           ["_g"], feat_cols, k, max_iter, tol, persist_points)
+                           ["_g"], feat_cols, k, max_iter, tol, persist_points, shrink)
         return out.drop("_g")
     pts = points.select(*group_cols, *feat_cols)
     if persist_points:
@@ -51,7 +52,7 @@ def lloyd_rounds(points: DataFrame, seeds: DataFrame, group_cols: list[str], fea
     try:
         rows = seeds.limit(SMALL_TABLE_ROWS + 1).collect()
         if len(rows) <= SMALL_TABLE_ROWS:
-            return _lloyd_on_driver(pts, rows, seeds.schema, group_cols, feat_cols, k, max_iter, tol)
+            return _lloyd_on_driver(pts, rows, seeds.schema, group_cols, feat_cols, k, max_iter, tol, shrink)
         return _lloyd_distributed(pts, seeds, group_cols, feat_cols, k, max_iter, tol)
     finally:
         if persist_points:
@@ -59,7 +60,7 @@ def lloyd_rounds(points: DataFrame, seeds: DataFrame, group_cols: list[str], fea
 
 
 def _lloyd_on_driver(pts: DataFrame, seed_rows: list, schema: T.StructType, group_cols: list[str],
-                     feat_cols: list[str], k: int, max_iter: int, tol: float) -> DataFrame:
+                     feat_cols: list[str], k: int, max_iter: int, tol: float, shrink: bool) -> DataFrame:
     spark = pts.sparkSession
     ng, nf = len(group_cols), len(feat_cols)
     centers: dict[tuple, dict[int, list[float]]] = {}
@@ -71,19 +72,19 @@ def _lloyd_on_driver(pts: DataFrame, seed_rows: list, schema: T.StructType, grou
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True)
         for j in range(1, k + 1) for i in range(nf)])
     with small_shuffle_rounds(spark, pts.rdd.getNumPartitions() * len(active) * k):
-        _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol)
+        _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, shrink)
     out = [(*g, cid, *c) for g, cs in centers.items() for cid, c in sorted(cs.items())]
     return local_frame(spark, out, schema)
 
 
-def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol) -> None:
+def _driver_rounds(pts, centers, active, wide_schema, group_cols, feat_cols, k, max_iter, tol, shrink) -> None:
     ng, nf = len(group_cols), len(feat_cols)
     working, in_working = pts, len(active)
     try:
         for _ in range(max_iter):
             if not active:
                 break
-            if len(active) * 2 <= in_working:
+            if shrink and len(active) * 2 <= in_working:
                 working = _shrink(working, pts, active, wide_schema, group_cols)
                 in_working = len(active)
             _one_round(working, centers, active, wide_schema, group_cols, feat_cols, k, tol, ng, nf)

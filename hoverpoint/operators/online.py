@@ -18,9 +18,12 @@ would take 1,800 jobs, so the batch sequence is cut into contiguous chunks of
 at most ``CHUNK_POINTS`` points. A chunk is read by one task, which steps
 through its batches in order with numpy and returns the state and statistics
 of every batch; only the k-center state passes from one chunk to the next.
+The task doesn't see the records themselves: all tasks first reduce each batch
+to its distinct positions and their counts, so what is stepped through in order
+grows with the area that devices cover, not with their number.
 A single batch larger than the bound is instead assigned and aggregated by a
 distributed job over all tasks, so no task and no driver ever holds more than
-``CHUNK_POINTS`` points. Only per-batch results (batches x k rows) reach the
+``CHUNK_POINTS`` positions. Only per-batch results (batches x k rows) reach the
 driver.
 """
 
@@ -36,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoverpoint.operators.assign import CENTER_PREFIX, with_nearest
-from hoverpoint.session import local_frame
+from hoverpoint.session import POINTS_STORAGE, local_frame
 
 # The task code of this module runs in Python workers; ship it with the closure
 # so executors need not have the package installed.
@@ -44,7 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_RATIO = 1e-8
 SPLIT_OFFSET = 1e-14
-# Most points one task steps through in order; larger batches are aggregated by all tasks.
+# Most positions one task steps through in order; larger batches are aggregated by all tasks.
 CHUNK_POINTS = 1_000_000
 
 Center = list  # [lon, lat, weight]
@@ -95,22 +98,22 @@ def apply_batch(prev: list[Center], stats: dict[int, tuple], decay: float) -> tu
     return new, split
 
 
-def batch_statistics(points: DataFrame, guesses: dict[int, list[Center]], k: int) -> dict[int, dict]:
+def batch_statistics(positions: DataFrame, guesses: dict[int, list[Center]], k: int) -> dict[int, dict]:
     """One distributed pass: per (batch, center) count, sums and squared-distance sum.
 
+    ``positions`` has ``batch_id, lon, lat, n``, n being the points at a position.
     ``guesses`` maps each batch id to the state its points are assigned
     against; it is broadcast as one wide row per batch.
     """
-    spark: SparkSession = points.sparkSession
+    spark: SparkSession = positions.sparkSession
     schema = T.StructType([T.StructField("batch_id", T.LongType(), False)] + [
         T.StructField(f"{CENTER_PREFIX}{j}_{i}", T.DoubleType(), True) for j in range(1, k + 1) for i in range(2)])
     rows = [(b, *[v for c in state for v in c[:2]]) for b, state in guesses.items()]
     wide = local_frame(spark, rows, schema)
-    out = (with_nearest(points.join(F.broadcast(wide), "batch_id"), ["lon", "lat"], k)
-           .select("batch_id", "center_id", "lon", "lat", "dist2")
+    out = (with_nearest(positions.join(F.broadcast(wide), "batch_id"), ["lon", "lat"], k)
            .groupBy("batch_id", "center_id")
-           .agg(F.count(F.lit(1)).alias("m"), F.sum("lon").alias("s_lon"), F.sum("lat").alias("s_lat"),
-                F.sum("dist2").alias("s_d2"))
+           .agg(F.sum("n").alias("m"), *[F.sum(F.col(c) * F.col("n")).alias(s) for c, s in (
+               ("lon", "s_lon"), ("lat", "s_lat"), ("dist2", "s_d2"))])
            .collect())
     stats: dict[int, dict] = {b: {} for b in guesses}
     for r in out:
@@ -125,23 +128,29 @@ def run_online_kmeans(points: DataFrame, start: list[Center], decay: float,
     ``start`` is the state before the first batch: ``[lon, lat, weight]`` per
     center, in center id order. Batches without points are no batch.
     """
-    sizes = sorted((r[0], r[1]) for r in points.groupBy("batch_id").agg(F.count(F.lit(1))).collect())
+    # sorted by batch, a cached partition skips the blocks that a chunk doesn't need
+    positions = (points.groupBy("batch_id", "lon", "lat").agg(F.count(F.lit(1)).alias("n"))
+                 .sortWithinPartitions("batch_id").persist(POINTS_STORAGE))
     run = OnlineRun(start=[list(c) for c in start])
     state = run.start
-    for kind, ids in _plan_chunks(sizes, chunk_points):
-        if kind == "large":
-            b = ids[0]
-            stats = batch_statistics(points.where(F.col("batch_id") == b), {b: state}, len(state))[b]
-            after, split = apply_batch(state, stats, decay)
-            run.updates.append(BatchUpdate(b, state, after, stats, split))
-        else:
-            run.updates.extend(_chunk_in_one_task(points, ids, state, decay))
-        state = run.final
+    try:
+        sizes = sorted((r[0], r[1]) for r in positions.groupBy("batch_id").agg(F.count(F.lit(1))).collect())
+        for kind, ids in _plan_chunks(sizes, chunk_points):
+            if kind == "large":
+                b = ids[0]
+                stats = batch_statistics(positions.where(F.col("batch_id") == b), {b: state}, len(state))[b]
+                after, split = apply_batch(state, stats, decay)
+                run.updates.append(BatchUpdate(b, state, after, stats, split))
+            else:
+                run.updates.extend(_chunk_in_one_task(positions, ids, state, decay))
+            state = run.final
+    finally:
+        positions.unpersist()
     return run
 
 
 def _plan_chunks(sizes: list[tuple[int, int]], chunk_points: int) -> list[tuple[str, list[int]]]:
-    """Contiguous runs of batches holding at most ``chunk_points`` points, and lone large batches."""
+    """Contiguous runs of batches holding at most ``chunk_points`` positions, and lone large batches."""
     plan: list[tuple[str, list[int]]] = []
     cur: list[int] = []
     n = 0
@@ -166,10 +175,10 @@ UPDATE_SCHEMA = ("batch_id long, center_id int, lon double, lat double, weight d
                  "m long, s_lon double, s_lat double, s_d2 double, heavy_id int, light_id int, split_weight double")
 
 
-def _chunk_in_one_task(points: DataFrame, ids: list[int], start: list[Center], decay: float) -> list[BatchUpdate]:
+def _chunk_in_one_task(positions: DataFrame, ids: list[int], start: list[Center], decay: float) -> list[BatchUpdate]:
     """Run the batches ``ids`` (contiguous, bounded in size) in order inside one task."""
     lo, hi = ids[0], ids[-1]
-    part = points.where(F.col("batch_id").between(lo, hi)).select("batch_id", "lon", "lat").coalesce(1)
+    part = positions.where(F.col("batch_id").between(lo, hi)).coalesce(1)
 
     def step_all(frames):
         import numpy as np
@@ -178,10 +187,12 @@ def _chunk_in_one_task(points: DataFrame, ids: list[int], start: list[Center], d
         pdf = pd.concat(list(frames), ignore_index=True)
         if pdf.empty:
             return
-        order = np.argsort(pdf["batch_id"].to_numpy(), kind="stable")
+        # a full order, so that sums come out the same however the rows arrive
+        order = np.lexsort((pdf["lat"], pdf["lon"], pdf["batch_id"]))
         b_all = pdf["batch_id"].to_numpy()[order]
         x_all = pdf["lon"].to_numpy(dtype="float64")[order]
         y_all = pdf["lat"].to_numpy(dtype="float64")[order]
+        n_all = pdf["n"].to_numpy()[order]
         cuts = np.flatnonzero(np.diff(b_all)) + 1
         starts = np.concatenate([[0], cuts])
         ends = np.concatenate([cuts, [len(b_all)]])
@@ -189,7 +200,7 @@ def _chunk_in_one_task(points: DataFrame, ids: list[int], start: list[Center], d
         out = []
         for s0, s1 in zip(starts, ends):
             b = int(b_all[s0])
-            x, y = x_all[s0:s1], y_all[s0:s1]
+            x, y, n = x_all[s0:s1], y_all[s0:s1], n_all[s0:s1]
             cx = np.array([c[0] for c in state])
             cy = np.array([c[1] for c in state])
             d2 = (x[:, None] - cx[None, :]) * (x[:, None] - cx[None, :]) + \
@@ -199,7 +210,7 @@ def _chunk_in_one_task(points: DataFrame, ids: list[int], start: list[Center], d
             stats = {}
             for j in np.unique(lab):
                 sel = lab == j
-                stats[int(j) + 1] = (int(sel.sum()), float(x[sel].sum()), float(y[sel].sum()), float(best[sel].sum()))
+                stats[int(j) + 1] = (int(n[sel].sum()), *(float((v[sel] * n[sel]).sum()) for v in (x, y, best)))
             after, split = apply_batch(state, stats, decay)
             for j, c in enumerate(after, 1):
                 st = stats.get(j, (0, 0.0, 0.0, 0.0))

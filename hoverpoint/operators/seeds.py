@@ -14,10 +14,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hoverpoint.operators.assign import assign_nearest
-from hoverpoint.session import broadcast_if, local_frame, materialize_small, small_shuffle_rounds
+from hoverpoint.session import broadcast_if, materialize_small, small_shuffle_rounds
 
 # The task code of this module runs in Python workers; ship it with the closure
 # so executors need not have the package installed.
@@ -28,78 +27,49 @@ def first_distinct_seeds(points: DataFrame, group_cols: list[str], feat_cols: li
                          order_cols: list[str], k: int, head_rows: int | None = None) -> DataFrame:
     """First k distinct feature tuples per group, numbered ``center_id`` 1 to k.
 
-    Rows are taken in ``order_cols`` then feature order. Each pass keeps only
-    the first ``head_rows`` rows of every group; Spark evaluates the
+    Rows are taken in ``order_cols`` then feature order. The first pass looks at
+    the first ``head_rows`` rows of every group only; Spark evaluates the
     ``row_number() <= N`` filter as a per-task partial top-N before the
-    shuffle, so a pass moves at most tasks x groups x N rows however large the
+    shuffle, so it moves at most tasks x groups x N rows however large the
     groups are. Groups that still lack k distinct points and have more rows are
-    retried with a larger N; the answer is exact, not sampled.
+    reduced to their distinct points by a partial aggregate, and the first k of
+    those are taken the same way. The answer is exact, not sampled.
     """
     if not group_cols:
         out = first_distinct_seeds(points.withColumn("_g", F.lit(0)), ["_g"], feat_cols, order_cols, k, head_rows)
         return out.drop("_g")
     n = head_rows or max(8 * k, 32)
-    counts, counts_small = materialize_small(points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")))
-    if not counts_small:
-        return _first_distinct_seeds_distributed(points, counts, group_cols, feat_cols, order_cols, k, n)
-    rows_per_group = {tuple(r[:-1]): r[-1] for r in counts.collect()}
-    group_schema = T.StructType([points.schema[g] for g in group_cols])
-    pending = points
-    pieces: list[tuple] = []
-    order = [F.col(c).asc_nulls_last() for c in order_cols] + [F.col(f) for f in feat_cols]
-    ng = len(group_cols)
-    with small_shuffle_rounds(points.sparkSession, points.rdd.getNumPartitions() * len(rows_per_group) * n):
-        while True:
-            top = _head_distinct(pending, group_cols, feat_cols, order, k, n).collect()
-            found: dict[tuple, int] = {}
-            for r in top:
-                found[tuple(r[:ng])] = found.get(tuple(r[:ng]), 0) + 1
-            unfinished = {g for g, c in found.items() if c < k and rows_per_group[g] > n}
-            pieces.extend(tuple(r) for r in top if tuple(r[:ng]) not in unfinished)
-            if not unfinished:
-                break
-            keep = local_frame(points.sparkSession, sorted(unfinished), group_schema)
-            pending = pending.join(F.broadcast(keep), group_cols, "left_semi")
-            n *= 8
-    return local_frame(points.sparkSession, pieces, T.StructType(
-        [points.schema[g] for g in group_cols] + [T.StructField("center_id", T.IntegerType(), False)]
-        + [points.schema[f] for f in feat_cols]))
-
-
-def _head_distinct(points: DataFrame, group_cols: list[str], feat_cols: list[str], order: list,
-                   k: int, n: int) -> DataFrame:
-    """First k distinct feature tuples among the first n rows of every group."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    head = points.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    firsts = head.groupBy(*group_cols, *feat_cols).agg(F.min("_rn").alias("_first"))
-    w2 = Window.partitionBy(*group_cols).orderBy("_first")
-    top = firsts.withColumn("center_id", F.row_number().over(w2)).where(F.col("center_id") <= k)
+    counts, small = materialize_small(points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")))
+    with small_shuffle_rounds(points.sparkSession, points.rdd.getNumPartitions() * counts.count() * n):
+        top, _ = materialize_small(_first_k(_head_distinct(points, group_cols, feat_cols, order_cols, n),
+                                            group_cols, feat_cols, k))
+    short, _ = materialize_small(top.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_seeds")).join(counts, group_cols)
+                                 .where((F.col("_seeds") < k) & (F.col("_rows") > n)).select(*group_cols))
+    if short.isEmpty():
+        return top
+    # a struct sorts nulls first, so a flag in front puts them last
+    place = F.struct(*[x for c in order_cols for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    distinct = (points.join(broadcast_if(short, small), group_cols, "left_semi")
+                .groupBy(*group_cols, *feat_cols).agg(F.min(place).alias("_first")))
+    rest, _ = materialize_small(_first_k(distinct, group_cols, feat_cols, k))
+    return top.join(short, group_cols, "left_anti").unionByName(rest)
+
+
+def _head_distinct(points: DataFrame, group_cols: list[str], feat_cols: list[str], order_cols: list[str],
+                   n: int) -> DataFrame:
+    """The distinct points among the first n rows of every group, with the place of each."""
+    w = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols], *feat_cols)
+    head = points.withColumn("_first", F.row_number().over(w)).where(F.col("_first") <= n)
+    return head.groupBy(*group_cols, *feat_cols).agg(F.min("_first").alias("_first"))
+
+
+def _first_k(distinct: DataFrame, group_cols: list[str], feat_cols: list[str], k: int) -> DataFrame:
+    """The k distinct points of every group that come first by ``_first``, numbered from 1."""
+    w = Window.partitionBy(*group_cols).orderBy("_first", *feat_cols)
+    top = distinct.withColumn("center_id", F.row_number().over(w)).where(F.col("center_id") <= k)
     return top.select(*group_cols, F.col("center_id").cast("int"), *feat_cols)
 
 
-def _first_distinct_seeds_distributed(points: DataFrame, counts: DataFrame, group_cols: list[str],
-                                      feat_cols: list[str], order_cols: list[str], k: int, n: int) -> DataFrame:
-    """The same as :func:`first_distinct_seeds` for more groups than the driver should hold."""
-    pending = points
-    pieces = []
-    order = [F.col(c).asc_nulls_last() for c in order_cols] + [F.col(f) for f in feat_cols]
-    while True:
-        top, _ = materialize_small(_head_distinct(pending, group_cols, feat_cols, order, k, n))
-        found = top.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_seeds"))
-        unfinished = (found.join(counts, group_cols)
-                      .where((F.col("_seeds") < k) & (F.col("_rows") > n)).select(*group_cols))
-        unfinished, _ = materialize_small(unfinished)
-        pieces.append(top.join(unfinished, group_cols, "left_anti"))
-        if unfinished.limit(1).count() == 0:
-            break
-        pending = pending.join(unfinished, group_cols, "left_semi")
-        n *= 8
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _uniform(seed: int, *cols: str):
     """A deterministic uniform number in [0, 1) from a hash of the row and the seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
@@ -107,9 +77,13 @@ def _uniform(seed: int, *cols: str):
 
 
 def parallel_seeds(points: DataFrame, group_cols: list[str], feat_cols: list[str], k: int,
-                   seed: int, steps: int = 2, row_id: str | None = None) -> DataFrame:
+                   seed: int, row_id: str, steps: int = 2) -> DataFrame:
     """k-means|| seeding for every group at once.
 
+    Every row is drawn by a hash of the seed and its ``row_id``, so a position
+    that many rows share is as likely to be drawn as their number says, and a
+    rerun with the same seed draws the same rows.
+
     One random point starts each group's candidate set; each of ``steps``
     rounds adds every point independently with probability
     ``min(1, 2k * d2 / cost)``, where d2 is its squared distance to the nearest
@@ -121,10 +95,9 @@ def parallel_seeds(points: DataFrame, group_cols: list[str], feat_cols: list[str
     """
     if not group_cols:
         points = points.withColumn("_g", F.lit(0))
-        out = parallel_seeds(points, ["_g"], feat_cols, k, seed, steps, row_id)
+        out = parallel_seeds(points, ["_g"], feat_cols, k, seed, row_id, steps)
         return out.drop("_g")
-    rid = row_id or "_rowhash"
-    pts = points if row_id else points.withColumn(rid, F.xxhash64(*[F.col(f) for f in feat_cols]))
+    rid, pts = row_id, points
     # First candidate: the point with the smallest hash score per group.
     score = _uniform(seed, rid, *feat_cols)
     first = (pts.withColumn("_u", score)

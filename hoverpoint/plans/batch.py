@@ -17,7 +17,7 @@ from hoverpoint.operators.assign import assign_nearest, cluster_sums
 from hoverpoint.operators.kmeans import DEFAULT_MAX_ITER, DEFAULT_TOL, assign_final, lloyd_rounds
 from hoverpoint.operators.seeds import first_distinct_seeds, parallel_seeds
 from hoverpoint.session import POINTS_STORAGE, materialize_small, spread, work_path
-from hoverpoint.sinks.tables import overwrite_table
+from hoverpoint.sinks.tables import overwrite_table, read_versions, write_versions
 from hoverpoint.sources.history import read_history
 from hoverpoint.sources.tables import (BATCH_CENTERS, SIGNAL_HISTORY, normalize_centers, read_table,
                                        table_path)
@@ -71,11 +71,15 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_distinct_points_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct positions per hour (mergeable, one pass)."""
+    """Distinct positions per hour: a HyperLogLog++ estimate (mergeable, one pass), exact below five."""
     pts = valid_points(spark, data_dir)
     # Normalize -0.0 so that equal doubles hash alike.
     key = F.struct((F.col("lon") + F.lit(0.0)).alias("lon"), (F.col("lat") + F.lit(0.0)).alias("lat"))
-    return pts.groupBy("hour").agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_distinct"))
+    estimate = pts.groupBy("hour").agg(F.approx_count_distinct(key, rsd).alias("estimate"))
+    firsts = first_distinct_seeds(clustering_points(spark, data_dir), ["hour"], FEATURES, ["rid"], 5)
+    few = firsts.groupBy("hour").agg(F.count(F.lit(1)).alias("few"))
+    exact = F.when(F.col("few") < 5, F.col("few")).otherwise(F.greatest("estimate", "few"))
+    return estimate.join(few, "hour").select("hour", exact.cast("double").alias("approx_distinct"))
 
 
 def row_ids(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -136,7 +140,7 @@ def kmeans_seeds_sampled(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     """k-means|| starting centers per hour."""
     pts = spread(clustering_points(spark, data_dir)).persist(POINTS_STORAGE)
     try:
-        out, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed))
+        out, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed, "rid"))
     finally:
         pts.unpersist()
     return out.select(*CENTER_COLUMNS)
@@ -149,7 +153,7 @@ def hourly_centers_default(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     seed = random.randrange(1 << 30) if seed is None else seed
     pts = spread(clustering_points(spark, data_dir)).persist(POINTS_STORAGE)
     try:
-        seeds, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed))
+        seeds, _ = materialize_small(parallel_seeds(pts, ["hour"], FEATURES, k, seed, "rid"))
         out = fit_groups(pts, ["hour"], k, seeds=seeds)
     finally:
         pts.unpersist()
@@ -157,15 +161,19 @@ def hourly_centers_default(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
 
 def approx_hourly_centers(spark: SparkSession, data_dir: str, fraction: float = 0.2, k: int = DEFAULT_K,
-                          seed: int = 7) -> DataFrame:
+                          seed: int = 7, least: int = 1000) -> DataFrame:
     """Hourly k-means on a seeded Bernoulli sample of each hour's points.
 
     The sample is drawn per row from a hash, so it is the same on every
-    evaluation and needs no shuffle.
+    evaluation and needs no shuffle. Quiet hours are sampled more densely, so that
+    about ``least`` points of each are used, or all it has.
     """
     pts = clustering_points(spark, data_dir)
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("rid"), "lon", "lat"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return fit_groups(pts.where(u < F.lit(fraction)), ["hour"], k).select(*CENTER_COLUMNS)
+    share = F.greatest(F.lit(fraction), F.lit(float(least)) / F.count(F.lit(1))).alias("share")
+    shares = pts.groupBy("hour").agg(share)  # at most 24 rows
+    sample = pts.join(F.broadcast(shares), "hour").where(u < F.col("share")).drop("share")
+    return fit_groups(sample, ["hour"], k).select(*CENTER_COLUMNS)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -220,24 +228,24 @@ def hourly_cost(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataF
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
     """Cost of the hourly fit for each k, all k fitted together as extra group keys.
 
-    Adding k to the group keys replicates each point once per k value but fits
-    every (hour, k) model in the same rounds, instead of one pass per k.
+    With k among the group keys, every (hour, k) model is fitted in the same
+    rounds, instead of one pass per k. The points are stored once; each round
+    repeats them per k as it reads them, just before the partial aggregate.
     """
     kmax = max(ks)
-    base = clustering_points(spark, data_dir)
-    per_k = base.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    pts = spread(per_k).persist(POINTS_STORAGE)
+    base = spread(clustering_points(spark, data_dir)).persist(POINTS_STORAGE)
+    pts = base.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     try:
         seed_all = first_distinct_seeds(base, ["hour"], FEATURES, ["rid"], kmax)
         seeds = (seed_all.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
                  .where(F.col("center_id") <= F.col("k")))
-        centers = lloyd_rounds(pts, seeds, ["hour", "k"], FEATURES, kmax, persist_points=False)
+        centers = lloyd_rounds(pts, seeds, ["hour", "k"], FEATURES, kmax, persist_points=False, shrink=False)
         centers, small = materialize_small(centers)
         cost = (assign_nearest(pts, centers, ["hour", "k"], FEATURES, kmax, small)
                 .groupBy("hour", "k").agg(F.sum("dist2").alias("cost")))
         cost, _ = materialize_small(cost)
     finally:
-        pts.unpersist()
+        base.unpersist()
     n_centers = centers.groupBy("hour", "k").agg(F.count(F.lit(1)).cast("int").alias("n_centers"))
     return n_centers.join(cost, ["hour", "k"]).select("hour", F.col("k").cast("int"), "n_centers", "cost")
 
@@ -287,26 +295,27 @@ def centers_overwrite(spark: SparkSession, data_dir: str, store_path: str | None
 
 def centers_refresh_upsert(spark: SparkSession, data_dir: str, hours: tuple[int, ...] = (8, 9, 10, 19, 20),
                            store_path: str | None = None) -> DataFrame:
-    """Merge a rerun of some hours into the stored centers, leaving other hours alone."""
-    from hoverpoint.sinks.tables import upsert_hours
+    """Merge a rerun of some hours into the stored centers, leaving other hours alone.
 
+    An hour's centers are one version: the rerun replaces all of them, stale ones included, and
+    an hour without points in the rerun keeps its old ones.
+    """
     path = store_path or work_path(spark, "hourly_centers")
-    overwrite_table(stored_centers(spark, data_dir), path)
-    rerun = hourly_centers(spark, data_dir, hours=hours)
-    return upsert_hours(spark, path, rerun, path + "-merged").select(*CENTER_COLUMNS)
+    write_versions(stored_centers(spark, data_dir), path)
+    write_versions(hourly_centers(spark, data_dir, hours=hours), path)
+    return read_versions(spark, path, ["hour"]).select(*CENTER_COLUMNS)
 
 
 def hourly_center_drift(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """How far a refit moves each stored center: distance per (hour, center_id) present in both.
 
-    Refits the hourly centers from the history and joins them to the stored
-    table on hour and center number (both small, so the join is broadcast),
-    to decide whether a rerun changes the drone placement enough to replace
-    the stored centers.
+    The refit starts from the stored centers, so each keeps its number while it
+    moves to where the history puts it. The distances tell whether a rerun
+    changes the drone placement enough to replace the stored centers.
     """
-    new = hourly_centers(spark, data_dir, k).select(
-        "hour", "center_id", F.col("lon").alias("new_lon"), F.col("lat").alias("new_lat"))
     old, small = materialize_small(stored_centers(spark, data_dir))
+    new = fit_groups(clustering_points(spark, data_dir), ["hour"], k, seeds=old).select(
+        "hour", "center_id", F.col("lon").alias("new_lon"), F.col("lat").alias("new_lat"))
     both = new.join(F.broadcast(old) if small else old, ["hour", "center_id"])
     moved = F.sqrt((F.col("new_lon") - F.col("lon")) * (F.col("new_lon") - F.col("lon"))
                    + (F.col("new_lat") - F.col("lat")) * (F.col("new_lat") - F.col("lat")))

@@ -71,18 +71,24 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_replay_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the cleaned history as position messages in send order, the simulated live feed.
+    """Write the cleaned history as broker records in send order, a feed that the live job can read.
 
     The global order (epoch, then record id) is a range-partitioned sort, so
-    the written files follow the epoch and each file is sorted within.
+    the written files follow the epoch and each file is sorted within. Offsets
+    rise in that order, with gaps between files. Returns the messages in order.
     """
     path = out_path or work_path(spark, "replay")
     pts = B.valid_points(spark, data_dir, extra=["device_key"])
     key, value = M.encode(F.col("device_key"), F.col("lon"), F.col("lat"))
-    msgs = pts.select("rec_id", key.alias("key"), value.alias("value"), F.col("epoch").alias("send_epoch"),
-                      F.timestamp_seconds("epoch").alias("timestamp"), N.record_order("rec_id").alias("_rid"))
-    msgs.orderBy("send_epoch", "_rid").drop("_rid").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("rec_id", "key", "value", "send_epoch")
+    msgs = pts.select("rec_id", "epoch", key.cast("binary").alias("key"), value.cast("binary").alias("value"))
+    records = msgs.orderBy("epoch", N.record_order("rec_id")).select(
+        "key", "value", F.lit(M.POSITION_TOPIC).alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.timestamp_seconds("epoch").alias("timestamp"),
+        F.lit(0).alias("timestampType"), "rec_id")
+    records.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("offset").select(
+        "rec_id", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.unix_seconds("timestamp").alias("send_epoch"))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from hoverpoint.functions.snapshot import center_key, center_label, points_json,
 from hoverpoint.operators.assign import assign_nearest
 from hoverpoint.operators.online import OnlineRun, run_online_kmeans
 from hoverpoint.operators.slots import DEFAULT_SLOTS, latest_slots, slot_versions
-from hoverpoint.session import POINTS_STORAGE, materialize_small, spread
+from hoverpoint.session import materialize_small, work_path
+from hoverpoint.sinks.tables import read_versions, write_versions
 from hoverpoint.sources import messages as M
 from hoverpoint.sources.tables import (BATCH_CENTERS, POSITION_MESSAGES, START_CENTERS, normalize_centers,
                                        read_start_centers, read_table, table_path)
@@ -103,11 +104,7 @@ def online_run(spark: SparkSession, data_dir: str, decay: float = 0.0, set_name:
                start: list[list[float]] | None = None) -> OnlineRun:
     """Online k-means over every batch of the landed stream."""
     start = start_state(spark, data_dir, set_name) if start is None else start
-    pts = spread(points(spark, data_dir).select("batch_id", "lon", "lat")).persist(POINTS_STORAGE)
-    try:
-        return run_online_kmeans(pts, start, decay)
-    finally:
-        pts.unpersist()
+    return run_online_kmeans(points(spark, data_dir).select("batch_id", "lon", "lat"), start, decay)
 
 
 def states_frame(spark: SparkSession, run: OnlineRun, include_start: bool = True) -> DataFrame:
@@ -133,8 +130,14 @@ def stream_kmeans_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_kmeans(spark, data_dir, decay=0.5)
 
 
-def model_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return states_frame(spark, online_run(spark, data_dir))
+def model_state_history(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Write the model state after every batch, and the start as version -1; return the stored versions.
+
+    A batch id written again replaces its version in the store.
+    """
+    path = store_path or work_path(spark, "model_state")
+    write_versions(states_frame(spark, online_run(spark, data_dir)), path)
+    return read_versions(spark, path, ["batch_id"])
 
 
 def published_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +212,12 @@ def warm_start(spark: SparkSession, data_dir: str, hours: tuple[int, ...] = (9,
 
 # ---------------------------------------------------------------- slots and snapshots
 
-def position_slots(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOTS) -> DataFrame:
-    return slot_versions(points(spark, data_dir), slots)
+def position_slots(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOTS,
+                   store_path: str | None = None) -> DataFrame:
+    """Write one version of the slots per batch; return the stored versions."""
+    path = store_path or work_path(spark, "position_slots")
+    write_versions(slot_versions(points(spark, data_dir), slots), path)
+    return read_versions(spark, path, ["batch_id"])
 
 
 def current_positions(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOTS) -> DataFrame:
@@ -233,18 +240,23 @@ def snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     states = states_frame(spark, run, include_start=False)
     centers = points_json(states.withColumn("key", center_key("center_id")), ["batch_id"]).withColumn(
         "kind", F.lit("centers"))
-    people = points_json(position_slots(spark, data_dir).withColumn("key", slot_key("slot")), ["batch_id"]).withColumn(
+    people = points_json(slot_versions(points(spark, data_dir)).withColumn("key", slot_key("slot")), ["batch_id"]).withColumn(
         "kind", F.lit("people"))
     return centers.unionByName(people).select("batch_id", "kind", "doc")
 
 
-def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key-value store after the whole stream: last write per key, keys never expire."""
+def snapshot_upsert(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Key-value store after the whole stream: last write per key, keys never expire.
+
+    What the stream leaves under each key is upserted into the store, which is returned.
+    """
+    path = store_path or work_path(spark, "snapshot_store")
     run = online_run(spark, data_dir)
     writes = states_frame(spark, run, include_start=False).select(
         center_key("center_id").alias("key"), "lon", "lat", F.col("batch_id").alias("version"))
     slots = latest_slots(points(spark, data_dir)).select(
         slot_key("slot").alias("key"), "lon", "lat", F.col("src_batch").alias("version"))
     allw = writes.unionByName(slots)
-    return allw.groupBy("key").agg(F.max_by(F.struct("lon", "lat", "version"), "version").alias("_v")).select(
-        "key", F.col("_v.lon").alias("lon"), F.col("_v.lat").alias("lat"), F.col("_v.version").alias("version"))
+    last = allw.groupBy("key").agg(F.max_by(F.struct("lon", "lat", "version"), "version").alias("_v"))
+    write_versions(last.select("key", "_v.lon", "_v.lat", "_v.version"), path)
+    return read_versions(spark, path, ["key"])

@@ -1,4 +1,4 @@
-"""Writers for the stored center tables.
+"""Writers for stored tables: whole overwrite, and versions that replace one another.
 
 The default format is Parquet; any Spark data source (for example a wide-column
 store connector) can be named with ``fmt`` and ``options``. Only Parquet is
@@ -7,6 +7,8 @@ exercised by the tests.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +32,22 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", options: dic
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def merge_hours(store: DataFrame, rerun: DataFrame, hour_col: str = "hour") -> DataFrame:
-    """The store after replacing every hour present in ``rerun`` by its rows.
+def write_versions(df: DataFrame, path: str) -> None:
+    """Add rows to a versioned table; see :func:`read_versions`.
+
+    Each call adds one folder and leaves older ones alone, so readers never meet
+    a half-written version and an interrupted write changes nothing.
+    """
+    df.write.parquet(f"{path}/written={time.time_ns()}")
+
+
+def read_versions(spark: SparkSession, path: str, version_cols: list[str]) -> DataFrame:
+    """A versioned table: of each version, the rows of the newest write that holds it.
 
-    Hours the rerun has no result for keep their old rows, so a stale center of
-    a rerun hour (for instance center 5 when the rerun found 4) is removed and
-    other hours are untouched. Only the distinct rerun hours are broadcast.
+    A version written again replaces all its older rows; versions that later
+    writes don't hold stay. The newest write of each version is found by a
+    grouped maximum over ``version_cols`` alone.
     """
-    hours = rerun.select(hour_col).distinct()
-    kept = store.join(F.broadcast(hours), hour_col, "left_anti")
-    return kept.unionByName(rerun.select(*store.columns))
-
-
-def upsert_hours(spark: SparkSession, store_path: str, rerun: DataFrame, out_path: str,
-                 fmt: str = "parquet") -> DataFrame:
-    """Write the merge of ``rerun`` into the table at ``store_path`` as a new table version."""
-    store = spark.read.format(fmt).load(store_path)
-    merged = merge_hours(store, rerun)
-    overwrite_table(merged, out_path, fmt)
-    return spark.read.format(fmt).load(out_path)
+    table = spark.read.parquet(path)
+    newest = table.groupBy(*version_cols).agg(F.max("written").alias("written"))
+    return table.join(newest, [*version_cols, "written"], "left_semi").drop("written")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from brute import first_distinct, lloyd
 from hoverpoint.operators.kmeans import lloyd_rounds
-from hoverpoint.operators.seeds import first_distinct_seeds
+from hoverpoint.operators.seeds import _uniform, first_distinct_seeds, parallel_seeds
 from hoverpoint.plans import batch, jobs
 
 
@@ -138,21 +138,32 @@ def test_seed_head_is_limited_before_the_shuffle(spark, sf001):
     from hoverpoint.operators.seeds import _head_distinct
 
     pts = batch.clustering_points(spark, sf001)
-    order = [F.col("rid").asc_nulls_last(), F.col("lon"), F.col("lat")]
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        _head_distinct(pts, ["hour"], ["lon", "lat"], order, 5, 40).explain()
+        _head_distinct(pts, ["hour"], ["lon", "lat"], ["rid"], 40).explain()
     plan = out.getvalue()
     partial = plan.index("WindowGroupLimit [hour")
     assert "Partial" in plan and plan.rfind("Exchange hashpartitioning(hour") < plan.rfind("Partial")
     assert partial >= 0
 
 
-def test_center_drift_is_distance_to_stored(spark, sf001):
-    drift = {(r.hour, r.center_id): r.moved for r in batch.hourly_center_drift(spark, sf001).collect()}
-    new = {(r.hour, r.center_id): (r.lon, r.lat) for r in batch.hourly_centers(spark, sf001).collect()}
-    old = {(r.hour, r.center_id): (r.lon, r.lat) for r in batch.stored_centers(spark, sf001).collect()}
-    assert drift.keys() == new.keys() & old.keys()
-    for key, moved in drift.items():
-        (a, b), (c, d) = new[key], old[key]
-        assert abs(moved - ((a - c) ** 2 + (b - d) ** 2) ** 0.5) < 1e-9
+def test_center_drift_follows_each_stored_center(spark, sf0001):
+    drift = {(r.hour, r.center_id): r for r in batch.hourly_center_drift(spark, sf0001).collect()}
+    old = batch.stored_centers(spark, sf0001).orderBy("center_id").collect()
+    points = [(r.hour, r.lon, r.lat) for r in batch.typed_signals(spark, sf0001).collect()]
+    assert drift.keys() == {(r.hour, r.center_id) for r in old}
+    for hour in (3, 12, 19):
+        seeds = np.array([(r.lon, r.lat) for r in old if r.hour == hour])
+        fitted = lloyd(np.array([p[1:] for p in points if p[0] == hour]), seeds)
+        for j, moved in enumerate(np.sqrt(((fitted - seeds) ** 2).sum(axis=1)), 1):
+            assert abs(drift[hour, j].moved - moved) < 1e-9
+
+
+def test_a_repeated_position_is_drawn_as_often_as_it_occurs(spark):
+    # made-up points: half of the rows share one position
+    rows = [(0, i, 5.0 if i % 2 else 10.0 + i, 1.0) for i in range(200)]
+    pts = spark.createDataFrame(rows, "hour int, rid long, lon double, lat double")
+    drawn = [parallel_seeds(pts, ["hour"], ["lon", "lat"], 1, seed, "rid", steps=0).count() for seed in range(2)]
+    assert drawn == [1, 1]
+    score = pts.select(*[F.min_by("lon", _uniform(seed, "rid", "lon", "lat")).alias(f"s{seed}") for seed in range(200)]).first()
+    assert 60 < sum(x == 5.0 for x in score) < 140
