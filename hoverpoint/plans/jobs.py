@@ -63,6 +63,16 @@ def signals_store_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         "rec_id", "device_key", "lon", "lat", "epoch", F.col("hour").cast("int"), "rssi")
 
 
+def hourly_centers_from_store(spark: SparkSession, data_dir: str, hours: tuple[int, ...] | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Hourly centers fitted from the stored signals table alone; given ``hours`` read only their own folders."""
+    stored = signals_store_job(spark, data_dir, out_dir)
+    if hours is not None:
+        stored = stored.where(F.col("hour").isin(list(hours)))
+    pts = stored.select("hour", "lon", "lat", N.record_order("rec_id").alias("rid"))
+    return B.fit_groups(pts, ["hour"]).select(*B.CENTER_COLUMNS)
+
+
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid history points as keyed position messages in the device wire format."""
     pts = B.valid_points(spark, data_dir, extra=["device_key"])

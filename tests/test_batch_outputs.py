@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from brute import first_distinct, lloyd
-from hoverpoint.plans import batch
+from hoverpoint.plans import batch, jobs
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,12 @@ def test_hourly_documents_and_sizes(spark, sf0001, signals):
             assert sizes[hour, j + 1].n == len(own) and (not len(own) or abs(sizes[hour, j + 1].mean_dist - own.mean()) < 1e-9)
 
 
+def test_centers_from_the_stored_table(spark, sf0001):
+    hours = (4, 11, 19)
+    fits = [q(spark, sf0001, hours=hours).orderBy("hour", "center_id").collect() for q in (jobs.hourly_centers_from_store, batch.hourly_centers)]
+    assert np.allclose(*fits, atol=1e-9) and {r.hour for r in fits[0]} == set(hours)
+
+
 def test_weekday_hours(spark, sf0001, signals):
     groups = {}
     for s in signals:
