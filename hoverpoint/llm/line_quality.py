@@ -25,12 +25,12 @@ def word_list(text: Column) -> Column:
 
 
 def _count(text: Column, characters: str) -> Column:
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+    """How many of the given characters a text has."""
+    return F.size(F.split(text, f"[{characters}]", -1)) - 1
 
 
-def _line_fails(line: Column) -> Column:
-    """Whether a line is something other than running text. Blank lines pass."""
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+def _line_fails(line: Column, words: Column) -> Column:
+    """Whether a line with so many words is something other than running text. Blank lines pass."""
     unended = ~line.rlike(r"[.!?…。！？]")
     symbols = 5 * _count(line, SYMBOLS) > words
     navigation = 4 * _count(line, "|»›•·") > words
@@ -65,16 +65,19 @@ def judge_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = _repeated_words(docs.withColumn("words", word_list(F.col("text"))))
-    docs = docs.withColumn("n_words", F.size("words").cast("long")).drop("words").withColumn("lines", F.split("text", "\n"))
+    docs = (docs.withColumn("n_words", F.size("words").cast("long")).withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("long"))
+            .drop("words").withColumn("lines", F.split("text", "\n")))
     inked = F.filter("lines", lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    ink = lambda text: F.char_length(F.translate(text, BLANKS, "")).cast("long")
+    # a line's words are counted once and then used by several rules
+    counted = F.transform("lines", lambda x: F.struct(x.alias("line"), F.size(word_list(x)).alias("words")))
+    passed = F.filter(counted, lambda x: ~_line_fails(x["line"], x["words"]))
     docs = (docs.withColumn("inked", inked)
             .withColumn("n_dup_lines", (F.size("inked") - F.size(F.array_distinct("inked"))).cast("long"))
-            .withColumn("word_chars", ink(F.col("text")))
             .withColumn("n_symbols", _count(F.col("text"), SYMBOLS).cast("long"))
-            .withColumn("clean_text", F.array_join(F.filter("lines", lambda x: ~_line_fails(x)), "\n"))
+            .withColumn("clean_text", F.array_join(F.transform(passed, lambda x: x["line"]), "\n"))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
-    kept = ~F.col("base_failed") & (ink(F.col("clean_text")) >= (1 - most_lost) * F.col("word_chars"))
+    clean_chars = F.when(F.col("clean_text") == F.col("text"), F.col("word_chars")).otherwise(F.char_length(F.translate("clean_text", BLANKS, "")))
+    kept = ~F.col("base_failed") & (clean_chars >= (1 - most_lost) * F.col("word_chars"))
     return docs.withColumn("kept", kept).drop("lines", "inked")
 
 
