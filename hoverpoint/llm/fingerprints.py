@@ -25,15 +25,17 @@ GEAR = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling gear hash after each byte: it depends on the last 64 bytes only.
+def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The rolling gear hash after each byte: it depends on the last 64 bytes of the byte's own text only.
 
-    The sum of shifted table entries over 64 bytes is built up by doubling the window.
+    The sum of shifted table entries over 64 bytes is built up by doubling the window, which
+    never reaches back beyond the beginning of a text.
     """
     out = GEAR[data]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     for width in (1, 2, 4, 8, 16, 32):
         more = out.copy()
-        more[width:] += out[:-width] << np.uint64(width)
+        more[width:] += (out[:-width] << np.uint64(width)) * (place[width:] >= width)
         out = more
     return out
 
@@ -44,7 +46,7 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     A chunk ends at a gear hash with enough leading zeros: more of them are asked for before
     the normal size than after it, which draws sizes together.
     """
-    top = gear_hashes(data) >> np.uint64(64 - STRICT_BITS)
+    top = gear_hashes(data, offsets) >> np.uint64(64 - STRICT_BITS)
     loose = np.flatnonzero(top < 1 << (STRICT_BITS - LOOSE_BITS)) + 1
     strict = (top[loose - 1] == 0).tolist()
     first = np.searchsorted(loose, offsets, "right").tolist()

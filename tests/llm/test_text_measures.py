@@ -70,7 +70,7 @@ def test_fingerprints(make_docs):
     assert likeness(whole, shifted) > 0.95 and likeness(whole, other) < 0.05 and likeness(whole, empty) == 0 and likeness(empty, empty) == 1
     assert (from_text(as_text(whole)) == whole).all() and len(long)
     data = rng.integers(0, 256, 500).astype(np.uint8)
-    assert (gear_hashes(data)[64:] == gear_hashes(data[1:])[63:]).all()
+    assert (gear_hashes(data, np.array([0, 500]))[64:] == gear_hashes(data[1:], np.array([0, 499]))[63:]).all()
     docs = make_docs([(4, "é" * 7, "en", "a"), (1, "abcd", "en", "a"), (9, None, "en", "a"), (7, "xy", "en", "a")])
     found = {r.doc_id: r for r in edit_resistance(docs, blocks=3).collect()}
     assert {i: r.n_chars for i, r in found.items()} == {1: 4, 4: 7, 7: 2, 9: 0}
@@ -79,6 +79,15 @@ def test_fingerprints(make_docs):
     assert fingerprint_documents(docs).count() == 4 and edit_resistance(docs.limit(0)).count() == 0
 
 
+def test_equal_texts_have_equal_fingerprints_after_any_neighbour():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, n))) for n in rng.integers(1, 60, 300)]
+    alone = [as_text(chunk_sets(pa.array([t]))[0]) for t in texts]
+    order = rng.permutation(len(texts)).tolist()
+    assert [as_text(s) for s in chunk_sets(pa.array(texts))] == alone
+    assert [as_text(s) for s in chunk_sets(pa.array([texts[i] for i in order]))] == [alone[i] for i in order]
+
+
 def test_mix_meets_its_targets(spark, make_docs):
     docs = make_docs([(i, "w " * (i % 7 * 30), "en", s) for i, s in enumerate(["a"] * 60 + ["b"] * 30 + [None] * 5)] + [(500, None, "en", "b")])
     rows = mix_schedule(docs).collect()
