@@ -6,9 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hoverpoint.llm.fingerprints import as_text, chunk_sets, edit_resistance, fingerprint_documents, from_text, gear_hashes, likeness
-from hoverpoint.llm.language import identify_language, language_profiles, predicted_languages
+from hoverpoint.llm.language import identify_language, keep_known_languages, language_profiles, predicted_languages
 from hoverpoint.llm.line_quality import judge_lines
 from hoverpoint.llm.main_text import extract_main_text, main_text
 from hoverpoint.llm.mixing import mix_documents, mix_schedule
@@ -63,6 +64,21 @@ def test_languages_on_held_out_documents(spark, tables, make_docs):
     assert language_profiles(docs.limit(0)) == {} and identify_language(docs, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_languages_without_a_profile_are_dropped(spark, tables):
+    # Made up for the test.
+    foreign = ["Questa mattina il treno per Milano è partito con quasi un'ora di ritardo, e molti viaggiatori hanno deciso di prendere l'autobus.",
+               "De trein naar Utrecht vertrok vanochtend met bijna een uur vertraging, en veel reizigers besloten om de bus te nemen.",
+               "Поезд в Москву отправился сегодня утром с опозданием почти на час, и многие пассажиры решили поехать на автобусе.",
+               "รถไฟไปเชียงใหม่ออกเดินทางเช้านี้ช้าไปเกือบหนึ่งชั่วโมง และผู้โดยสารหลายคนตัดสินใจขึ้นรถบัสแทน"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("length(text) >= 300").select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    named = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang"))).union(more)
+    truth = {r.doc_id: r.lang for r in docs.collect()}
+    kept = {r.doc_id for r in keep_known_languages(spark, named, "").collect()}
+    assert {i for i, lang in truth.items() if lang != "de"} <= kept and not any(i < 0 for i in kept)
+    assert np.mean([i in kept for i, lang in truth.items() if lang == "de"]) < 0.1
+
+
 def test_fingerprints(make_docs):
     rng = np.random.default_rng(3)
     text = " ".join(map(str, rng.integers(0, 10**6, 2000)))
