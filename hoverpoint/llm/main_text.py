@@ -17,6 +17,8 @@ from hoverpoint.llm.url_rules import host_of
 
 #: A subtree is template if it recurs on so many pages of its host, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 10, 0.005
+#: Inside an article it has to be on this share: cells, items and reprinted lists recur there too.
+ARTICLE_SHARE = 0.5
 #: Hashes of template subtrees that may be broadcast: 64 MB.
 MOST_BROADCAST = 8_000_000
 
@@ -122,29 +124,31 @@ def read_page(html: str) -> tuple[list[str], list[Part]]:
     return blocks, parts
 
 
-def subtree_hashes(html: str, blocks: list[str], parts: list[Part]) -> dict[int, Part]:
-    """Hashes of the subtrees that a template may consist of.
+def subtree_hashes(html: str, blocks: list[str], parts: list[Part]) -> list[tuple[int, bool, Part]]:
+    """The subtrees that a template may consist of: hash, whether it holds half of the page's text or more, and element.
 
-    Paragraphs, headings and whatever holds half of the page's text or more are content, however often they recur.
+    Paragraphs and headings are content, however often they recur.
     """
     sizes = [0]
     for block in blocks:
         sizes.append(sizes[-1] + len(block))
-    return {xxhash.xxh3_64_intdigest(html[p.begin : p.end].encode("utf-8", "replace")) - (1 << 63): p
-            for p in parts if p.kind not in ("content", "prose") and 2 * (sizes[p.last] - sizes[p.first]) < sizes[-1]}
+    return [(xxhash.xxh3_64_intdigest(html[p.begin : p.end].encode("utf-8", "replace")) - (1 << 63), 2 * (sizes[p.last] - sizes[p.first]) >= sizes[-1], p)
+            for p in parts if p.kind not in ("content", "prose")]
 
 
-def main_text(html: str | None, template: set[int] = frozenset()) -> str:
+def main_text(html: str | None, template: set[int] = frozenset(), everywhere: set[int] = frozenset()) -> str:
     """The text of a page's articles, or else of its body, without template and furniture.
 
-    `template` has the hashes of the subtrees that recur on the site. Elements that name
+    `template` has the hashes of the subtrees that recur on the site, `everywhere` of those among them
+    that are on so many pages that they go from articles too. Elements that name
     themselves as menus, notices and the like go too, be they ever so rare, unless an article
     lies in them; so do headers outside articles.
     """
     blocks, parts = read_page(html or "")
-    recurring = {p for h, p in subtree_hashes(html, blocks, parts).items() if h in template} if template else set()
     content = [p for p in parts if p.kind == "content"]
     holds = lambda outer, inner: outer.begin < inner.begin and inner.end <= outer.end
+    recurring = {p for h, _, p in subtree_hashes(html, blocks, parts)
+                 if h in template and (h in everywhere or not any(holds(c, p) for c in content))} if template else set()
     gone = [p for p in parts if p in recurring or (p.kind in ("furniture", "header") and not any(holds(p, c) for c in content)
                                                    and not (p.kind == "header" and any(holds(c, p) for c in content)))]
     stay = [not content] * len(blocks)
@@ -158,20 +162,22 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for a in range(0, len(batch), 256):
             part = batch.slice(a, 256)
-            rows = [(host, h) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()) for h in subtree_hashes(html, *read_page(html))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["host", "subtree"])
+            rows = [(host, h, half) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist())
+                    for h, half in {(h, half) for h, half, _ in subtree_hashes(html, *read_page(html))}]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
+                                              pa.array([int(r[2]) for r in rows], pa.int64())], ["host", "subtree", "half"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a in range(0, len(batch), 256):
             part = batch.slice(a, 256)
-            sites: dict[str, set[int]] = {}
+            sites: dict[str, tuple[set[int], set[int]]] = {}
             texts = []
-            for host, html, template in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), part.column("template")):
+            for host, html, *template in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), part.column("template"), part.column("everywhere")):
                 if host not in sites:
-                    sites[host] = set(template.as_py() or ())
-                texts.append(main_text(html, sites[host]))
+                    sites[host] = tuple(set(hashes.as_py() or ()) for hashes in template)
+                texts.append(main_text(html, *sites[host]))
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -179,19 +185,24 @@ def extract_main_text(web: DataFrame) -> DataFrame:
     """Extract page_id, url and text from pages with page_id, url and html; one row for each input row.
 
     Every element subtree is hashed and counted over the pages of its host; those that recur
-    on many of them are the site's template and are deleted. The counts are grouped sums, so a host with
+    on many of them are the site's template and are deleted, from articles only if they are on ARTICLE_SHARE of
+    the pages. What holds half of the text or more on most of the pages that have it is content,
+    on all of them. The counts are grouped sums, so a host with
     very many pages is no harder than others. A host's template has at most
     1 / LEAST_SHARE times as many subtrees as its average page. It reaches the pages by a broadcast if all templates together are
     small, else by a join that Spark can split. A null or blank page has an empty text. Pages
     whose url is null or has no host count as one site. Other columns are ignored.
     """
     web = web.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    counts = web.where("html is not null").select("host", "html").mapInArrow(_hash_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
+    counts = web.where("html is not null").select("host", "html").mapInArrow(_hash_subtrees, "host string, subtree long, half long")
+    counts = counts.groupBy("host", "subtree").agg(F.count("*").alias("count"), F.sum("half").alias("halves")).where(2 * F.col("halves") <= F.col("count"))
     sizes = web.groupBy("host").agg(F.count("*").alias("pages"))
     many = F.greatest(F.lit(LEAST_PAGES), LEAST_SHARE * F.col("pages"))
-    templates = saved(counts.join(sizes, "host").where(F.col("count") >= many).groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
-    total = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    return (web.join(F.broadcast(templates) if total <= MOST_BROADCAST else templates, "host", "left").select("page_id", "url", "html", "host", "template")
+    everywhere = F.when(F.col("count") >= ARTICLE_SHARE * F.col("pages"), F.col("subtree"))
+    templates = saved(counts.join(sizes, "host").where(F.col("count") >= many).groupBy("host")
+                      .agg(F.collect_list("subtree").alias("template"), F.collect_list(everywhere).alias("everywhere")), "templates")
+    total = templates.agg(F.sum(F.size("template") + F.size("everywhere"))).first()[0] or 0
+    return (web.join(F.broadcast(templates) if total <= MOST_BROADCAST else templates, "host", "left").select("page_id", "url", "html", "host", "template", "everywhere")
             .mapInArrow(_extract, "page_id long, url string, text string"))
 
 

@@ -35,6 +35,17 @@ def test_recurring_subtrees_are_deleted_and_articles_stay(spark):
     assert found[3] == story[3:-4] and found[50] == "Best offers of the week\n" + story[3:-4] and found[51] == ""
 
 
+def test_articles_keep_common_cells_and_short_pages_lose_the_sidebar(spark):
+    side, share, cell = "<div>Best offers of the week</div>", "<div>Tell a friend</div>", "<table><tr><td>Yes</td></tr></table>"
+    story = lambda i: f"<p>Story number {i} has a text of its own that is longer than what stands beside it.</p>"
+    rows = [(i, "http://a.org/x", f"<body><article>{story(i)}{share}{cell if i < 12 else ''}</article></body>") for i in range(40)]
+    rows += [(i, "http://b.org/x", f"<body>{side}{story(i) if i else '<p>Short.</p>'}{side}</body>") for i in range(40)]
+    found = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(rows)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(found).collect()}
+    assert texts[3] == story(3)[3:-4] + "\nYes" and texts[20] == story(20)[3:-4]
+    assert texts[40] == "Short." and texts[41] == story(1)[3:-4]
+
+
 def test_line_rules(make_docs):
     prose = "This is a sentence of plain text that says a little about the weather today."
     rows = {r.doc_id: r for r in judge_lines(make_docs([
