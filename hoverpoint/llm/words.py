@@ -81,15 +81,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they begin."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each row's first word. `lower` folds A-Z to a-z."""
     starts, ends, rows = word_spans(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), rows
-    values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]), rows
+    return span_hashes(_LOWER[data] if lower else data, starts, ends), rows
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
