@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoverpoint.llm.tables import documents
-from hoverpoint.llm.words import mix, slices, span_hashes, text_bytes
+from hoverpoint.llm.words import mix, process_wide, slices, span_hashes, text_bytes
 
 #: Splits a text into the pieces that are encoded separately; every character falls into one.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,7 +25,9 @@ CUT = r"(?<=\S)(?=\s)"
 #: Text encoded at once: bytes of several texts, or characters of a long one.
 PART = 1 << 18
 #: Merged pieces that are remembered, and the longest of them in bytes.
-MOST_PIECES, LONGEST_PIECE = 1 << 16, 64
+MOST_PIECES, LONGEST_PIECE = 1 << 19, 64
+#: Where the ranks of single bytes begin, behind those of all pairs.
+BYTES = 1 << 16
 
 
 class PerfectHash:
@@ -61,36 +65,41 @@ class PerfectHash:
         return np.where(self.keys[places] == keys, places, -1)
 
 
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merged(piece: bytes, ranks: dict[bytes, int], pairs: list[int]) -> list[int]:
     """Token ids of one piece: the neighbours with the lowest rank merge first, the leftmost of equals.
 
-    The parts are linked through `after` and `before`; the heap may hold pairs that have changed since.
+    `pairs` has the rank of every two bytes, or -1, and after them that of every single byte. The parts are linked
+    through `after` and `before`. The heap holds rank and begin of each pair as one number, also of
+    pairs that are gone; `joint` has the rank that each part and the next one have now.
     """
     n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n))
-    ahead = ((ranks.get(piece[i : i + 2]), i) for i in range(n - 1))
-    heap = [pair for pair in ahead if pair[0] is not None]
+    after, before = [*range(1, n + 1), n], [*range(-1, n)]
+    ids = [pairs[BYTES + x] for x in piece]
+    joint = [pairs[x << 8 | y] for x, y in zip(piece, piece[1:])]
+    joint.append(-1)
+    heap = [rank << 32 | i for i, rank in enumerate(joint) if rank >= 0]
     heapify(heap)
+    find = ranks.get
     while heap:
-        rank, i = heappop(heap)
-        middle = after[i]
-        if middle in (0, n) or ranks.get(piece[i : after[middle]]) != rank:
+        pair = heappop(heap)
+        i, rank = pair & 0xFFFFFFFF, pair >> 32
+        if joint[i] != rank:
             continue
-        end = after[i] = after[middle]
-        after[middle] = 0  # no longer a part
+        gone = after[i]
+        end = after[i] = after[gone]
+        ids[i], ids[gone], joint[gone], before[end] = rank, -1, -1, i
         if end < n:
-            before[end] = i
-            if (rank := ranks.get(piece[i : after[end]])) is not None:
-                heappush(heap, (rank, i))
+            joint[i] = rank = find(piece[i : after[end]], -1)
+            if rank >= 0:
+                heappush(heap, rank << 32 | i)
+        else:
+            joint[i] = -1
         if i:
             left = before[i]
-            if (rank := ranks.get(piece[left:end])) is not None:
-                heappush(heap, (rank, left))
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i : after[i]]])
-        i = after[i]
-    return ids
+            joint[left] = rank = find(piece[left:end], -1)
+            if rank >= 0:
+                heappush(heap, rank << 32 | left)
+    return [x for x in ids if x >= 0]
 
 
 class ByteTokenizer:
@@ -111,7 +120,9 @@ class ByteTokenizer:
         self.index = PerfectHash(keys)
         self.ids = np.zeros(len(keys), np.int32)
         self.ids[self.index.find(keys)] = list(self.ranks.values())
-        self.known: dict[int, list[int]] = {}
+        self.pairs = [self.ranks.get(bytes([x, y]), -1) for x in range(256) for y in range(256)] + [self.ranks[bytes([x])] for x in range(256)]
+        #: Ids of pieces merged before, as the bytes of 32-bit numbers.
+        self.known: dict[int, bytes] = {}
 
     def parts(self, text: str) -> Iterator[str]:
         """A text in parts of at least PART characters, cut where a piece ends in any case."""
@@ -122,14 +133,18 @@ class ByteTokenizer:
             yield text[begin:end]
             begin = end
 
-    def _merged(self, data: bytes, key: int, begin: int, end: int) -> list[int]:
-        if (ids := self.known.get(key)) is None:
-            ids = merged(data[begin:end], self.ranks)
-            if end - begin <= LONGEST_PIECE:
-                if len(self.known) >= MOST_PIECES:
-                    self.known.clear()
-                self.known[key] = ids
-        return ids
+    def _merged(self, data: bytes, keys: list[int], begins: list[int], ends: list[int]) -> list[bytes]:
+        """The ids of pieces that the vocabulary lacks, most of them known from earlier texts."""
+        if len(self.known) > MOST_PIECES:
+            self.known.clear()
+        found = list(map(self.known.get, keys))
+        for k, ids in enumerate(found):
+            if ids is None and (ids := self.known.get(keys[k])) is None:
+                ids = array("i", merged(data[begins[k] : ends[k]], self.ranks, self.pairs)).tobytes()
+                if ends[k] - begins[k] <= LONGEST_PIECE:
+                    self.known[keys[k]] = ids
+            found[k] = ids
+        return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's begin."""
@@ -137,16 +152,16 @@ class ByteTokenizer:
         data = "".join(texts).encode()
         raw = np.frombuffer(data, np.uint8)
         chars = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-        edges = chars[np.concatenate([[0], np.cumsum([len(p) for f in found for p in f], dtype=np.int64)])]
+        edges = chars[np.concatenate([[0], np.cumsum(np.fromiter(map(len, chain.from_iterable(found)), np.int64))])]
         keys = span_hashes(raw, edges[:-1], edges[1:])
         places = self.index.find(keys)
         ids, sizes = self.ids[places], np.ones(len(places), np.int64)
         misses = np.flatnonzero(places < 0)
-        more = [self._merged(data, *m) for m in zip(keys[misses].tolist(), edges[misses].tolist(), edges[misses + 1].tolist())]
-        sizes[misses] = [len(m) for m in more]
+        more = self._merged(data, keys[misses].tolist(), edges[misses].tolist(), edges[misses + 1].tolist())
+        sizes[misses] = np.fromiter(map(len, more), np.int64, len(more)) // 4
         ends = np.concatenate([[0], np.cumsum(sizes)])
         out = np.repeat(ids, sizes)
-        out[np.repeat(places < 0, sizes)] = [i for m in more for i in m]
+        out[np.repeat(places < 0, sizes)] = np.frombuffer(b"".join(more), np.int32)
         return out, ends[np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])]
 
 
@@ -154,7 +169,7 @@ def _encoder(path: str):
     """Arrow function that adds the ids of `text` to each row."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(path)
+        tokenizer = process_wide(ByteTokenizer, path)
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets, PART):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import sys
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -14,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hoverpoint.llm.tables import documents
-from hoverpoint.llm.words import slices, text_bytes, word_hashes, word_spans
+from hoverpoint.llm.words import process_wide, slices, text_bytes, word_hashes, word_spans
 
 #: Closes every document.
 END_ID = 2
@@ -87,17 +86,6 @@ class WordTokenizer:
         return np.insert(ids, edges[1:], END_ID).astype(np.uint32), edges + np.arange(len(edges))
 
 
-def process_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process, with the words that earlier tasks have met.
-
-    Task code travels by value and keeps no globals from one task to the next, so it is held in `sys`.
-    """
-    held = sys.__dict__.setdefault("_word_tokenizers", {})
-    if path not in held:
-        held[path] = WordTokenizer(path)
-    return held[path]
-
-
 def best_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
     """Choose where sequences end, at the least total of padding and cut costs.
 
@@ -145,7 +133,7 @@ def _packer(path: str, size: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = process_tokenizer(path)
+        tokenizer = process_wide(WordTokenizer, path)
         sequence = TaskContext.get().partitionId() << 33
         ids, docs = np.zeros(0, np.uint32), np.zeros((0, 3), np.int64)  # docs: id, begin in ids, tokens
 

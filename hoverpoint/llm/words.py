@@ -6,11 +6,15 @@ carriage return. All functions work on the UTF-8 bytes of many documents at once
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+T = TypeVar("T")
+
 #: The same definition of a word as a regular expression, for Python and for Spark.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
@@ -18,6 +22,18 @@ SPACE = r"[\x20\x09-\x0D]"
 #: Text bytes hashed at once; the temporary arrays take about 60 times as much memory.
 SLICE_BYTES = 1 << 20
 
+
+def process_wide(make: Callable[[str], T], path: str) -> T:
+    """What `make` builds from a file, with all that it has learned since, once for each Python process.
+
+    Task code travels by value and keeps no globals from one task to the next, so it is held in `sys`.
+    """
+    held = sys.__dict__.setdefault("_process_wide", {})
+    if (make.__name__, path) not in held:
+        held[make.__name__, path] = make(path)
+    return held[make.__name__, path]
+
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import sys
+import unicodedata
 
 import numpy as np
 import tiktoken
@@ -41,7 +42,6 @@ def test_every_character_is_split_as_in_the_library():
     every = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
     texts = [f"a{c}1{c} {c}{c}" for c in every]
     ids, edges = OURS.encode(texts)
-    import unicodedata
     different = [c for c, t, a, b in zip(every, texts, edges, edges[1:]) if ids[a:b].tolist() != LIBRARY.encode_ordinary(t)]
     assert [c for c in different if unicodedata.category(c) != "Cn"] == [], (len(different), sys.version)
 
