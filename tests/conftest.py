@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -8,13 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of landed tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return str(Path(data_root()) / name)
+from frames import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -12,6 +14,11 @@ import pandas as pd
 TABLES = ["signal_history", "position_messages", "batch_centers", "start_centers", "embeddings"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of landed tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     """Result of ``sql`` over the tables of ``data_dir``, as Python values (NULL stays None)."""
     con = duckdb.connect()

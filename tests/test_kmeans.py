@@ -17,7 +17,7 @@ def _points(spark, d):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_hourly_centers_match_numpy(spark, which):
-    from conftest import data_dir
+    from frames import data_dir
 
     d = data_dir(which)
     got = batch.hourly_centers(spark, d).toPandas()
