@@ -24,7 +24,7 @@ SENTENCE_CUT, WORD_CUT = 8, 200
 #: Tokens after which a long sentence may be cut.
 STRIDE = 64
 #: Tokens packed at once, and words whose ids are remembered.
-BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 21
+BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 17
 #: New words tokenized in one text; longer texts take more time a word.
 TEXT_WORDS = 256
 
@@ -160,9 +160,8 @@ def _packer(path: str, size: int):
                     yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], tokenizer.stops), size))
         if len(ids) > size:
             yield pieces(best_cuts(*_places(ids, docs[1:, 1][docs[1:, 1] > 0], tokenizer.stops), size))
-        if len(ids):  # the open rest becomes sequences of falling powers of two, which need no padding
-            powers = [1 << k for k in range(len(ids).bit_length(), -1, -1) if len(ids) >> k & 1]
-            yield pieces(np.cumsum(powers).tolist())
+        if len(ids):  # what stayed open is the partition's last sequence
+            yield pieces([len(ids)])
 
     return pack
 

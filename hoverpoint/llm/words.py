@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
 #: Text bytes hashed at once; the temporary arrays take about 60 times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def process_wide(make: Callable[[str], T], path: str) -> T:

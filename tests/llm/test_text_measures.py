@@ -150,6 +150,7 @@ def test_packing_is_an_exact_cut_of_the_token_stream(make_docs):
         assert at == len(ids)
     for parts in filled.values():
         assert sum(n for _, n in parts) <= 512 and [o for o, _ in sorted(parts)] == [0, *np.cumsum([n for _, n in sorted(parts)])[:-1]]
+    assert sum(sum(n for _, n in parts) < 256 for parts in filled.values()) <= 1  # only the last one may stay open
 
 
 def test_best_cuts_match_brute_force():
