@@ -7,7 +7,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,6 @@ from hoverpoint.llm.words import mix, process_wide, slices, span_hashes, text_by
 
 #: Splits a text into the pieces that are encoded separately; every character falls into one.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No piece goes on beyond the end of such a place, so a long text can be cut there.
-CUT = r"(?<=\S)(?=\s)"
 #: Text encoded at once: bytes of several texts, or characters of a long one.
 PART = 1 << 18
 #: Merged pieces that are remembered, and the longest of them in bytes.
@@ -102,6 +99,53 @@ def merged(piece: bytes, ranks: dict[bytes, int], pairs: list[int]) -> list[int]
     return [x for x in ids if x >= 0]
 
 
+class Splitter:
+    """Finds where the pieces of PIECE begin, in many texts at once."""
+
+    def __init__(self):
+        import regex
+
+        every = "".join(map(chr, range(0x110000)))
+        #: Of each character: 0 white space, 1 letter, 2 number, 3 other.
+        self.kinds = np.full(len(every), 3, np.uint8)
+        for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+            for run in regex.finditer(pattern, every):
+                self.kinds[run.start() : run.end()] = kind
+        #: A place that no piece goes beyond, so that a long text can be cut there.
+        self.cut = regex.compile(r"(?<=\S)(?=\s)")
+
+    def parts(self, text: str) -> Iterator[str]:
+        """A text in parts of at least PART characters, cut where a piece ends in any case."""
+        begin = 0
+        while begin < len(text):
+            cut = self.cut.search(text, begin + PART)
+            end = cut.start() if cut else len(text)
+            yield text[begin:end]
+            begin = end
+
+    def starts(self, text: str, edges: np.ndarray) -> np.ndarray:
+        """Whether a piece begins at each character; `edges` has where joined texts begin."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        codes = np.append(codes, np.zeros(3, np.uint32))  # so that three characters can be looked ahead
+        kinds = self.kinds[codes]
+        edge = np.zeros(len(codes), bool)
+        edge[edges] = edge[len(text) :] = True
+        starts = edge.copy()
+        starts[1:] |= kinds[1:] != kinds[:-1]
+        # the last white space before something else is a piece, or part of the next one if it is a space
+        after = np.flatnonzero((kinds[1:] > 0) & (kinds[:-1] == 0) & ~edge[1:]) + 1
+        starts[after - 1] = True
+        starts[after] = codes[after - 1] != 32
+        # an apostrophe that begins a piece takes these letters along
+        marks = np.flatnonzero((codes[:-3] == 39) & starts[:-3] & ~edge[1:-2])
+        one, two = codes[marks + 1], codes[marks + 2]
+        short = np.isin(one, [ord(c) for c in "stmd"])
+        long = np.isin(one << 8 | two, [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")]) & (two < 128) & ~edge[marks + 2]
+        starts[marks[short | long] + 1] = False
+        starts[marks[short] + 2] = starts[marks[long] + 3] = True
+        return starts[: len(text)]
+
+
 class ByteTokenizer:
     """A vocabulary of byte strings with their ranks, which are the token ids.
 
@@ -109,11 +153,9 @@ class ByteTokenizer:
     """
 
     def __init__(self, path: str):
-        import regex
-
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.pieces, self.cut = regex.compile(PIECE), regex.compile(CUT)
+        self.splitter = Splitter()
         tokens = np.frombuffer(b"".join(self.ranks), np.uint8)
         ends = np.cumsum([len(t) for t in self.ranks])
         keys = span_hashes(tokens, np.concatenate([[0], ends[:-1]]), ends)
@@ -124,15 +166,6 @@ class ByteTokenizer:
         #: Ids of pieces merged before, as the bytes of 32-bit numbers.
         self.known: dict[int, bytes] = {}
 
-    def parts(self, text: str) -> Iterator[str]:
-        """A text in parts of at least PART characters, cut where a piece ends in any case."""
-        begin = 0
-        while begin < len(text):
-            cut = self.cut.search(text, begin + PART)
-            end = cut.start() if cut else len(text)
-            yield text[begin:end]
-            begin = end
-
     def _merged(self, data: bytes, keys: list[int], begins: list[int], ends: list[int]) -> list[bytes]:
         """The ids of pieces that the vocabulary lacks, most of them known from earlier texts."""
         if len(self.known) > MOST_PIECES:
@@ -148,11 +181,12 @@ class ByteTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's begin."""
-        found = [self.pieces.findall(t) for t in texts]
-        data = "".join(texts).encode()
+        text = "".join(texts)
+        data = text.encode()
         raw = np.frombuffer(data, np.uint8)
-        chars = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-        edges = chars[np.concatenate([[0], np.cumsum(np.fromiter(map(len, chain.from_iterable(found)), np.int64))])]
+        begins = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
+        starts = np.flatnonzero(self.splitter.starts(text, begins))
+        edges = np.append(np.flatnonzero((raw & 0xC0) != 0x80)[starts], len(raw))
         keys = span_hashes(raw, edges[:-1], edges[1:])
         places = self.index.find(keys)
         ids, sizes = self.ids[places], np.ones(len(places), np.int64)
@@ -162,7 +196,7 @@ class ByteTokenizer:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         out = np.repeat(ids, sizes)
         out[np.repeat(places < 0, sizes)] = np.frombuffer(b"".join(more), np.int32)
-        return out, ends[np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])]
+        return out, ends[np.searchsorted(starts, begins)]
 
 
 def _encoder(path: str):
@@ -177,7 +211,7 @@ def _encoder(path: str):
                 if b - a > 1:
                     ids, edges = tokenizer.encode(texts)
                 else:
-                    ids = np.concatenate([np.zeros(0, np.int32), *(tokenizer.encode([p])[0] for p in tokenizer.parts(texts[0]))])
+                    ids = np.concatenate([np.zeros(0, np.int32), *(tokenizer.encode([p])[0] for p in tokenizer.splitter.parts(texts[0]))])
                     edges = np.array([0, len(ids)])
                 column = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, column], [*batch.schema.names, "ids"])
