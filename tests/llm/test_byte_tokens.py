@@ -32,7 +32,7 @@ def test_perfect_hash_is_minimal_and_knows_strangers():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t'stre0aB  \x1c")), max_size=4))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t'stremvld0aB  \x1c")), max_size=4))
 def test_ids_equal_the_library(texts):
     ids, edges = OURS.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [LIBRARY.encode_ordinary(t) for t in texts]
