@@ -19,8 +19,8 @@ at most ``CHUNK_POINTS`` points. A chunk is read by one task, which steps
 through its batches in order with numpy and returns the state and statistics
 of every batch; only the k-center state passes from one chunk to the next.
 The task doesn't see the records themselves: all tasks first reduce each batch
-to its distinct positions and their counts, so what is stepped through in order
-grows with the area that devices cover, not with their number.
+to its distinct positions and their counts. That helps where devices share
+positions; where few do, the task gets nearly as many rows as there are points.
 A single batch larger than the bound is instead assigned and aggregated by a
 distributed job over all tasks, so no task and no driver ever holds more than
 ``CHUNK_POINTS`` positions. Only per-batch results (batches x k rows) reach the
@@ -30,7 +30,7 @@ driver.
 from __future__ import annotations
 
 import sys
-
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
@@ -128,42 +128,47 @@ def run_online_kmeans(points: DataFrame, start: list[Center], decay: float,
     ``start`` is the state before the first batch: ``[lon, lat, weight]`` per
     center, in center id order. Batches without points are no batch.
     """
+    run = OnlineRun(start=[list(c) for c in start])
+    for updates in online_updates(points, start, decay, chunk_points):
+        run.updates.extend(updates)
+    return run
+
+
+def online_updates(points: DataFrame, start: list[Center], decay: float, chunk_points: int = CHUNK_POINTS,
+                   most_batches: int | None = None) -> Iterator[list[BatchUpdate]]:
+    """The same one chunk at a time, each computed when it is asked for; ``most_batches`` bounds a chunk."""
     # sorted by batch, a cached partition skips the blocks that a chunk doesn't need
     positions = (points.groupBy("batch_id", "lon", "lat").agg(F.count(F.lit(1)).alias("n"))
                  .sortWithinPartitions("batch_id").persist(POINTS_STORAGE))
-    run = OnlineRun(start=[list(c) for c in start])
-    state = run.start
+    state = [list(c) for c in start]
     try:
         sizes = sorted((r[0], r[1]) for r in positions.groupBy("batch_id").agg(F.count(F.lit(1))).collect())
-        for kind, ids in _plan_chunks(sizes, chunk_points):
+        for kind, ids in _plan_chunks(sizes, chunk_points, most_batches or len(sizes)):
             if kind == "large":
                 b = ids[0]
                 stats = batch_statistics(positions.where(F.col("batch_id") == b), {b: state}, len(state))[b]
                 after, split = apply_batch(state, stats, decay)
-                run.updates.append(BatchUpdate(b, state, after, stats, split))
+                updates = [BatchUpdate(b, state, after, stats, split)]
             else:
-                run.updates.extend(_chunk_in_one_task(positions, ids, state, decay))
-            state = run.final
+                updates = _chunk_in_one_task(positions, ids, state, decay)
+            state = updates[-1].after
+            yield updates
     finally:
         positions.unpersist()
-    return run
 
 
-def _plan_chunks(sizes: list[tuple[int, int]], chunk_points: int) -> list[tuple[str, list[int]]]:
+def _plan_chunks(sizes: list[tuple[int, int]], chunk_points: int, most_batches: int) -> list[tuple[str, list[int]]]:
     """Contiguous runs of batches holding at most ``chunk_points`` positions, and lone large batches."""
     plan: list[tuple[str, list[int]]] = []
     cur: list[int] = []
     n = 0
     for b, cnt in sizes:
+        if cur and (n + cnt > chunk_points or len(cur) == most_batches):
+            plan.append(("chunk", cur))
+            cur, n = [], 0
         if cnt > chunk_points:
-            if cur:
-                plan.append(("chunk", cur))
-                cur, n = [], 0
             plan.append(("large", [b]))
             continue
-        if n + cnt > chunk_points and cur:
-            plan.append(("chunk", cur))
-            cur, n = [], 0
         cur.append(b)
         n += cnt
     if cur:
