@@ -6,7 +6,7 @@ session's shared checkpoint root is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoverpoint.functions import numbers as N
@@ -101,6 +101,45 @@ def history_replay_job(spark: SparkSession, data_dir: str, out_path: str | None
         F.unix_seconds("timestamp").alias("send_epoch"))
 
 
+#: Partitions of the topic that the history is published to.
+TOPIC_PARTITIONS = 4
+
+
+def publish_topic(messages: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> None:
+    """Write messages as broker records of a partitioned topic that several consumers can share.
+
+    ``messages`` has ``key``, ``value``, ``epoch`` (UTC seconds) and ``rid``, which orders messages of one second.
+    A key's hash names its partition, the same one each time; messages without a key are dealt out by
+    ``rid``. In each partition the offsets count from 0 in send order, without a gap.
+
+    The order is a range-partitioned sort, so a partition with very many messages is sorted by several tasks. How many
+    messages of a partition the tasks before hold, one row a task, tells where each task's offsets begin.
+    """
+    spark = messages.sparkSession
+    key, value = F.col("key").cast("binary"), F.col("value").cast("binary")
+    to = F.pmod(F.when(F.col("key").isNull(), F.xxhash64("rid")).otherwise(F.xxhash64("key")), F.lit(partitions)).cast("int")
+    ordered = work_path(spark, "ordered-messages")
+    (messages.select(key.alias("key"), value.alias("value"), to.alias("partition"), "epoch", "rid")
+     .orderBy("partition", "epoch", "rid").withColumn("at", F.monotonically_increasing_id()).drop("rid").write.parquet(ordered))
+    placed = spark.read.parquet(ordered).withColumn("task", F.shiftright("at", 33))
+    tasks = placed.groupBy("partition", "task").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("partition").orderBy("task")) - F.col("n")
+    begins = tasks.select("partition", "task", (before - F.col("first")).alias("begin"))
+    records = placed.join(begins, ["partition", "task"]).select(
+        "key", "value", F.lit(M.POSITION_TOPIC).alias("topic"), "partition", (F.col("at") + F.col("begin")).alias("offset"),
+        F.timestamp_seconds("epoch").alias("timestamp"), F.lit(0).alias("timestampType"))
+    overwrite_table(records, path)
+
+
+def history_topic_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the cleaned history as a topic, each device's positions in one partition, and read it back."""
+    path = out_path or work_path(spark, "topic")
+    pts = B.valid_points(spark, data_dir, extra=["device_key"])
+    key, value = M.encode(F.col("device_key"), F.col("lon"), F.col("lat"))
+    publish_topic(pts.select(key.alias("key"), value.alias("value"), "epoch", N.record_order("rec_id").alias("rid")), path)
+    return M.decode(M.read_messages(spark, path)).select("partition", "offset", F.col("device_key").alias("key"), "lon", "lat", "timestamp")
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of accepted and rejected history rows and message records, by reason."""
     hist = cleaning.history_status_counts(B.history(spark, data_dir)).withColumn("source", F.lit("history"))
