@@ -21,6 +21,7 @@ from hoverpoint.sinks.tables import read_versions, write_versions
 from hoverpoint.sources import messages as M
 from hoverpoint.sources.tables import (BATCH_CENTERS, POSITION_MESSAGES, START_CENTERS, normalize_centers,
                                        read_start_centers, read_table, table_path)
+from hoverpoint.streaming.live import LiveCentersJob
 
 STATE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
@@ -175,12 +176,19 @@ def stream_cluster_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "batch_id long, heavy_id int, light_id int, weight double")
 
 
-def current_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model state as drone placements with storage key and display label."""
-    run = online_run(spark, data_dir)
-    last = run.updates[-1].batch_id if run.updates else START_VERSION
-    df = final_state(spark, run).withColumn("batch_id", F.lit(last).cast("long"))
-    return df.select("batch_id", "center_id", center_key("center_id").alias("key"),
+def current_centers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The newest model state as drone placements with storage key and display label.
+
+    With the state folder of a live job, the newest complete state is read from there and the stream isn't replayed.
+    """
+    stored = LiveCentersJob(spark, state_dir, []) if state_dir else None
+    if stored and (last := stored.last_complete()) is not None:
+        df = stored.final_state()
+    else:
+        run = online_run(spark, data_dir)
+        last = run.updates[-1].batch_id if run.updates else START_VERSION
+        df = final_state(spark, run)
+    return df.select(F.lit(last).cast("long").alias("batch_id"), "center_id", center_key("center_id").alias("key"),
                      center_label("center_id").alias("label"), "lon", "lat", "weight")
 
 
@@ -220,15 +228,22 @@ def position_slots(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOT
     return read_versions(spark, path, ["batch_id"])
 
 
-def current_positions(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOTS) -> DataFrame:
+def current_positions(spark: SparkSession, data_dir: str, slots: int = DEFAULT_SLOTS, state_dir: str | None = None) -> DataFrame:
+    """The newest position in every slot ever written, from a live job's state folder if one is given."""
+    stored = LiveCentersJob(spark, state_dir, []) if state_dir else None
+    if stored and stored.last_complete() is not None:
+        return stored.map_now().where(F.col("series") == "people").select(F.col("key").cast("int").alias("slot"), "lon", "lat")
     return latest_slots(points(spark, data_dir), slots).select("slot", "lon", "lat")
 
 
-def scene(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current drone centers and sampled positions as one labeled x/y table for the map."""
-    centers = current_centers(spark, data_dir).select(
+def scene(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Current drone centers and current sampled positions as one labeled x/y table for the map.
+
+    With the state folder of a live job, both are read from there.
+    """
+    centers = current_centers(spark, data_dir, state_dir).select(
         F.lit("Drone location").alias("series"), F.col("label"), F.col("lon").alias("x"), F.col("lat").alias("y"))
-    people = current_positions(spark, data_dir).select(
+    people = current_positions(spark, data_dir, state_dir=state_dir).select(
         F.lit("People location").alias("series"), F.lit(None).cast("string").alias("label"),
         F.col("lon").alias("x"), F.col("lat").alias("y"))
     return centers.unionByName(people)
