@@ -23,15 +23,21 @@ def word_list(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(BLANKS))
     return F.when(trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
 
+#: A sentence's end in any script, or a letter of a script that writes none (Thai, Lao).
+ENDED = r"[.!?…。！？｡।॥؟۔։።፧។။༎།\p{IsThai}\p{IsLao}]"
+
 
 def _count(text: Column, characters: str) -> Column:
     """How many of the given characters a text has."""
     return F.size(F.split(text, f"[{characters}]", -1)) - 1
 
 
-def _line_fails(line: Column, words: Column) -> Column:
-    """Whether a line with so many words is something other than running text. Blank lines pass."""
-    unended = ~line.rlike(r"[.!?…。！？]")
+def _line_fails(line: Column, words: Column, next_line: Column) -> Column:
+    """Whether a line with so many words is something other than running text. Blank lines pass.
+
+    A sentence may go on in the next line, which then begins with a small letter.
+    """
+    unended = ~line.rlike(ENDED) & ~F.coalesce(next_line.rlike(r"^\p{Ll}"), F.lit(False))
     symbols = 5 * _count(line, SYMBOLS) > words
     navigation = 4 * _count(line, "|»›•·") > words
     stutter = 4 * F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D])")) > words
@@ -60,7 +66,7 @@ def judge_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     n_symbols, n_dup_lines (repeats of earlier lines that have a word) and n_repeat_words,
     `clean_text` (the lines that pass, in order), `base_failed` (under 10 words, or over a
     fifth of them in repeated windows) and `kept`. A null text counts as empty and fails.
-    Other columns are ignored. A line fails without any sentence end, with many symbols or
+    Other columns are ignored. A line fails without any sentence end unless the next one goes on in small letters, with many symbols or
     navigation marks, with words that stutter, or with a phrase of page furniture.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -70,7 +76,7 @@ def judge_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     inked = F.filter("lines", lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     # a line's words are counted once and then used by several rules
     counted = F.transform("lines", lambda x: F.struct(x.alias("line"), F.size(word_list(x)).alias("words")))
-    passed = F.filter(counted, lambda x: ~_line_fails(x["line"], x["words"]))
+    passed = F.filter(counted, lambda x, i: ~_line_fails(x["line"], x["words"], F.get("lines", i + 1)))
     docs = (docs.withColumn("inked", inked)
             .withColumn("n_dup_lines", (F.size("inked") - F.size(F.array_distinct("inked"))).cast("long"))
             .withColumn("n_symbols", _count(F.col("text"), SYMBOLS).cast("long"))

@@ -104,9 +104,10 @@ class LineRuns:
         common = saved(self._merged([p for _, p in self.runs]).where(F.col("n_docs") >= least_docs).select("key", "last_doc"), "common-lines")
         drop = (self._keys(docs).join(common, "key").where("doc_id < last_doc")
                 .groupBy("doc_id").agg(F.collect_set("key").alias("drop")).withColumnRenamed("doc_id", "of"))
-        docs = docs.drop("drop", "n_lines", "n_dropped")
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_lines long, n_dropped long"
-        return docs.join(drop, docs["doc_id"] == F.col("of"), "left").drop("of").mapInArrow(_line_dropper(self.least_chars), schema)
+        rows = packed(docs)
+        schema = f"doc_id long, text string, rest {rows.schema['rest'].dataType.simpleString()}, n_lines long, n_dropped long"
+        cleaned = rows.join(drop, rows["doc_id"] == F.col("of"), "left").drop("of").mapInArrow(_line_dropper(self.least_chars), schema)
+        return unpacked(cleaned, [c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
 
 def clean_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
@@ -128,4 +129,5 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without the long lines that five or more of them share; n_chars follows the text."""
-    return unpacked(clean_repeated_lines(packed(docs)), docs.columns, n_chars="cast(char_length(text) as bigint)")
+    cleaned = clean_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(*[f"`{c}`" for c in docs.columns])

@@ -34,7 +34,7 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("rest"))
 
 
-def unpacked(docs: DataFrame, columns: list[str], **changed: str) -> DataFrame:
-    """The given columns again; `changed` maps a column to an SQL expression that replaces it."""
+def unpacked(docs: DataFrame, columns: list[str], *added: str, **changed: str) -> DataFrame:
+    """The given columns again, then those added since; `changed` maps a column to an SQL expression that replaces it."""
     value = lambda c: F.expr(changed[c]) if c in changed else F.col("text") if c == "text" else F.col("rest").getField(c)
-    return docs.select(*[value(c).alias(c) for c in columns])
+    return docs.select(*[value(c).alias(c) for c in columns], *added)

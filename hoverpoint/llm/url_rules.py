@@ -73,8 +73,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...]
     unruled = F.when(F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, blocked_words))), "block").otherwise("allow")
     judged = (known.join(ruled, "address", "left")
               .select("address", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.rule_verdict", unruled).alias("verdict")))
-    kept = urls.drop("host", "path", "rule", "verdict", "address")
-    return kept.join(judged, F.coalesce(kept["url"], F.lit("")) == F.col("address")).drop("address")
+    given = urls.select(F.struct("*").alias("given"), F.coalesce("url", F.lit("")).alias("address"))  # so that no name clashes
+    kept = [F.col("given").getField(c).alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    return given.join(judged, "address").select(*kept, "host", "path", "rule", "verdict")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

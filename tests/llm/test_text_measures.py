@@ -14,6 +14,7 @@ from hoverpoint.llm.line_quality import judge_lines
 from hoverpoint.llm.main_text import extract_main_text, main_text
 from hoverpoint.llm.mixing import mix_documents, mix_schedule
 from hoverpoint.llm.packing import best_cuts, pack_documents, word_tokenizer
+from hoverpoint.llm.repeated_lines import clean_repeated_lines
 from hoverpoint.llm.url_rules import judge_urls, rule_table
 
 
@@ -171,3 +172,21 @@ def test_best_cuts_match_brute_force():
 
         found = best_cuts(places, costs, size)
         assert total(found) == min(total(w) for w in ways(0) if w)
+
+
+def test_lines_of_other_scripts_and_wrapped_lines_are_running_text(make_docs):
+    """Plain sentences made up for the test, and a menu that isn't running text."""
+    good = ["आज सुबह हम सब लोग नदी के पास वाले बाज़ार गए थे।", "هل ذهبت اليوم مع أصدقائك إلى السوق القديم قرب النهر الكبير؟",
+            "วันนี้ เรา ไป ตลาด เก่า ใกล้ แม่น้ำ กับ เพื่อน ของ เรา ทุกคน",
+            "This morning we went with all of our\nfriends to the old market that lies\nnear the river, and we came home late\nin the evening with two heavy baskets."]
+    menu = "Home\nAbout us\nOur products\nContact and opening hours\nPrivacy\nSign in here"
+    kept = {r.doc_id: r.kept for r in judge_lines(make_docs([*good, menu])).collect()}
+    assert kept == {0: True, 1: True, 2: True, 3: True, 4: False}
+
+
+def test_added_columns_leave_all_others_alone(spark, make_docs):
+    urls = make_docs(["a"]).selectExpr("*", "'https://a.example.org/es/1' AS url", "1 AS address", "2 AS given", "3 AS host")
+    row = judge_urls(urls, rule_table(spark)).first()
+    assert (row.address, row.given, row.host, row.verdict) == (1, 2, "a.example.org", "block")
+    lines = clean_repeated_lines(make_docs(["a\nb"]).selectExpr("*", "4 AS of", "5 AS rest")).first()
+    assert (lines.of, lines.rest, lines.drop, lines.n_lines, lines.text) == (4, 5, 7, 2, "a\nb")
