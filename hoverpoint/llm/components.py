@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns, a and b, of the nodes' own type; nulls are dropped, direction,
     repeats and self-links don't matter. Returns node, component; an empty table gives an
     empty one. Large-star and small-star steps alternate until nothing changes: each hangs a
-    node's neighbours onto the smallest one, by a grouped minimum and a join that Spark can
-    split for a node with very many links.
+    node's neighbours onto the smallest one, by a grouped minimum, stored so that Spark can split
+    the join with it for a node with very many links.
     """
     edges = saved(
         links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = saved(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "least")
         hung = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        tops = hung.groupBy("u").agg(F.min("v").alias("m"))
+        tops = saved(hung.groupBy("u").agg(F.min("v").alias("m")), "tops")
         edges = saved(
             hung.join(tops, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.*").where("u <> v").distinct(),

@@ -16,6 +16,8 @@ from hoverpoint.llm.words import mix, slices, text_bytes, window_hashes, word_ha
 BANDS, ROWS = 25, 5
 #: Longs in each parity bitmap.
 BITMAP = 8
+#: Members of a bucket that are compared pair by pair; larger buckets are split by rare shingles.
+FEW = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +124,77 @@ def _may_link(percent: int) -> Column:
             & (_flips("x_samples", "y_samples") <= most))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) whose full shingle sets are similar enough."""
-    shared = F.size(F.array_intersect("x_set", "y_set"))
-    return (pairs.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
-            .where(100 * shared >= percent * (F.size("x_set") + F.size("y_set") - shared)).select("x", "y"))
+class _Comparison:
+    """Compares pairs (x, y) of documents: sketches first, then full shingle sets."""
+
+    def __init__(self, sketches: DataFrame, sets: DataFrame, percent: int) -> None:
+        self.x, self.y = (sketches.select("doc_id", "n", "samples", "shingles").toDF(s, f"{s}_n", f"{s}_samples", f"{s}_shingles") for s in "xy")
+        self.sets, self.percent = sets, percent
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        likely = pairs.join(self.x, "x").join(self.y, "y").where(_may_link(self.percent)).select("x", "y")
+        return self.confirmed(likely)
+
+    def confirmed(self, likely: DataFrame) -> DataFrame:
+        """The same for pairs whose sketches have been compared."""
+        shared = F.size(F.array_intersect("x_set", "y_set"))
+        return (likely.join(self.sets.toDF("x", "x_set"), "x").join(self.sets.toDF("y", "y_set"), "y")
+                .where(100 * shared >= self.percent * (F.size("x_set") + F.size("y_set") - shared)).select("x", "y"))
+
+
+def _with_hubs(members: DataFrame, bucket: str, company: DataFrame) -> DataFrame:
+    """Each bucket's size n and its hub: the member that has most company."""
+    hubs = saved(members.join(company, "doc_id").groupBy(bucket).agg(F.count("*").alias("n"), F.max(F.struct("company", -F.col("doc_id"))).alias("top"))
+                 .select(bucket, "n", (-F.col("top.col2")).alias("hub")), "hubs")
+    return saved(members.join(hubs, bucket), "members")
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Pairs of a hub and another member of its bucket."""
+    return members.where("doc_id <> hub").select(F.col("hub").alias("x"), F.col("doc_id").alias("y")).distinct()
+
+
+def _loose(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members that aren't linked to the hub of their bucket."""
+    return members.where("doc_id <> hub").join(links.toDF("hub", "doc_id"), ["hub", "doc_id"], "left_anti")
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set (doc_id, shingle_set), enough of them that linked sets share one.
+
+    Returns doc_id, size, shingle and near. Sets in a link share at least 2p / (100 + p) of the smaller and p / 100 of
+    the larger one. So in any common order of all shingles, here by rarity, one that they share is among the
+    first of the smaller set (`near`) and the first of the larger one, when as many are taken as
+    may be missing, and one more. Shingles of a single document take their places in that order, but aren't listed.
+    """
+    one = sets.select("doc_id", F.size("shingle_set").alias("size"), F.xxhash64("shingle_set").alias("version"), F.explode("shingle_set").alias("shingle"))
+    counts = saved(one.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle-counts")
+    places = one.join(counts, "shingle").groupBy("doc_id", "version", "size").agg(F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("common"))
+    taken = lambda whole: F.greatest(F.lit(0), F.floor(F.col("size") * (100 - percent) / whole).cast("int") + 1 - F.col("size") + F.size("common"))
+    return (places.select("doc_id", "size", taken(100 + percent).alias("first"), F.posexplode(F.slice("common", F.lit(1), taken(100))).alias("place", "item"))
+            .select("doc_id", "size", "item.shingle", (F.col("place") < F.col("first")).alias("near")))
+
+
+def _crowd_links(crowd: DataFrame, company: DataFrame, compare: _Comparison) -> DataFrame:
+    """Links among the documents of large buckets, found through rare shingles.
+
+    Texts made from one template share most shingles, but no rare ones, so they form no
+    pairs here unless they can be linked. A group of copies has its own hub in each bucket of a rare shingle.
+    """
+    rare = saved(rare_shingles(compare.sets.join(crowd, "doc_id", "left_semi"), compare.percent), "rare-shingles")
+    shared = saved(rare.groupBy("shingle").agg(F.count("*").alias("uses"), F.max("near").alias("any_near")).where("uses > 1 and any_near").select("shingle"), "shared-shingles")
+    members = _with_hubs(rare.join(shared, "shingle"), "shingle", company)
+    links = saved(compare.links(_spokes(members)), "links")
+    others, loose = members.where("doc_id <> hub"), saved(_loose(members, links), "loose")
+
+    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        return (smaller.where("near").select("shingle", F.col("doc_id").alias("x"), F.col("size").alias("x_size"))
+                .join(larger.select("shingle", F.col("doc_id").alias("y"), F.col("size").alias("y_size")), "shingle")
+                .where((F.col("x") != F.col("y")) & (F.col("x_size") <= F.col("y_size")) & (100 * F.col("x_size") >= compare.percent * F.col("y_size")))
+                .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")))
+
+    return links.union(compare.links(pairs(loose, others).union(pairs(others, loose)).distinct()))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -140,8 +208,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     Documents with equal sets collapse onto one first. The others meet in buckets of equal
     MinHash bands. In every bucket all members are compared with a hub, the member that has
     most company over all its buckets, which in a group of copies is the text that the others
-    vary. Members that aren't linked to the hub are then compared with the whole bucket, so no
-    link is lost. Odd sketches (parity bitmaps) sort out pairs inside the join; what is left is
+    vary. Members that aren't linked to the hub are then compared with the whole bucket if it has
+    up to FEW members. In larger buckets they are compared with documents that share a rare shingle with
+    them, as all links do, so no link is lost. Odd sketches (parity bitmaps) sort out pairs; what is left is
     confirmed on full shingle sets.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
@@ -153,28 +222,31 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     members = (signed.join(copies.where("doc_id = first_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi")
                .select("doc_id", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = saved(members.join(shared, "band"), "members")
-    company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    company = saved(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
     sketches = saved(signed.select("doc_id", F.col("n_shingles").alias("n"), "samples", "shingles").join(company, "doc_id"), "sketches")
     sets = saved(docs.join(company.select("doc_id"), "doc_id", "left_semi").mapInArrow(_set_maker(size), "doc_id long, shingle_set array<long>"), "sets")
 
-    hubs = members.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("company", -F.col("doc_id"))).alias("hub")).select("band", (-F.col("hub.col2")).alias("hub"))
-    members = saved(members.drop("n").join(hubs, "band"), "members")
-    x, y = (sketches.drop("company").toDF(s, f"{s}_n", f"{s}_samples", f"{s}_shingles") for s in "xy")
-
-    stars = members.where("doc_id <> hub").select(F.col("hub").alias("x"), F.col("doc_id").alias("y")).distinct()
-    star_links = saved(_links(stars.join(x, "x").join(y, "y").where(_may_link(percent)).select("x", "y"), sets, percent), "links")
-
-    rest = members.where("doc_id <> hub").join(star_links.toDF("hub", "doc_id"), ["hub", "doc_id"], "left_anti")
-    others = members.join(rest.select("band").distinct(), "band", "left_semi").where("doc_id <> hub")
-    pairs = (rest.select("band", F.col("doc_id").alias("x")).join(x, "x")
-             .join(others.select("band", F.col("doc_id").alias("y")).join(y, "y"), "band")
-             .where((F.col("x") != F.col("y")) & _may_link(percent))
-             .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
+    compare = _Comparison(sketches, sets, percent)
+    members = _with_hubs(members.drop("n"), "band", company)
+    links = saved(compare.links(_spokes(members)), "links")
+    loose = saved(_loose(members, links), "loose")
+
+    few = loose.where(F.col("n") <= FEW)
+    others = members.join(few.select("band").distinct(), "band", "left_semi").where("doc_id <> hub")
+    likely = (few.select("band", F.col("doc_id").alias("x")).join(compare.x, "x")
+              .join(others.select("band", F.col("doc_id").alias("y")).join(compare.y, "y"), "band")
+              .where((F.col("x") != F.col("y")) & _may_link(percent))
+              .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
+    links = links.union(compare.confirmed(likely))
+    crowded = loose.where(F.col("n") > FEW).select("band").distinct()
+    crowd = saved(members.join(crowded, "band", "left_semi").select("doc_id").distinct(), "crowd")
+    if not crowd.isEmpty():
+        links = links.union(_crowd_links(crowd, company, compare))
     several = copies.groupBy("doc_id").agg(F.min("first_id").alias("x"), F.max("first_id").alias("y")).where("x < y").select("doc_id")
     own = copies.join(several, "doc_id", "left_semi").select("doc_id", "first_id")
-    groups = connected_components(star_links.union(_links(pairs, sets, percent)).union(own))
+    groups = connected_components(links.union(own))
     return (copies.join(groups.toDF("first_id", "component_id"), "first_id", "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component_id", "first_id")).alias("component_id")))
 

@@ -6,7 +6,7 @@ import re
 
 from hoverpoint.llm.components import connected_components
 from hoverpoint.llm.language import keep_known_languages
-from hoverpoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from hoverpoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, rare_shingles
 from hoverpoint.llm.repeated_lines import LineRuns, clean_repeated_lines, drop_repeated_lines
 from hoverpoint.llm.repeated_passages import remove_repeated_passages
 
@@ -96,3 +96,37 @@ def test_filtering_stages_keep_clashing_columns(spark, make_docs):
     for stage in (keep_known_languages, drop_repeated_lines, drop_near_duplicates):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns and {r.score for r in kept.collect()} == {7}
+
+
+def template_texts(n, own, common=400):
+    """Invented texts from one template, each with `own` words of its own at the end."""
+    template = [f"t{i}" for i in range(common)]
+    return [" ".join(template + [f"o{i}x{k}" for k in range(own)]) for i in range(n)]
+
+
+def test_large_buckets_lose_no_link(make_docs):
+    rng, texts = random.Random(3), template_texts(150, 70)
+    # near copies of texts that aren't alike themselves, and two large groups of copies with a few edits
+    for i in range(0, 150, 10):
+        words = texts[i].split()
+        words[rng.randrange(400)] = "edited"
+        texts.append(" ".join(words))
+    for base in (texts[1].split(), texts[2].split()):
+        texts += [" ".join([*base[:k], f"n{k}", *base[k + 1 :]]) for k in range(80)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(len(texts)))
+    before = None
+    while before != group:
+        before = list(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group)) == 150
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(make_docs(texts)).collect()} == dict(enumerate(group))
+
+
+def test_pairs_from_rare_shingles_grow_with_the_texts(spark):
+    """Texts of one template with a similarity of 0.74 share no rare shingle, however many they are."""
+    for n in (100, 400):
+        sets = spark.createDataFrame([(i, [*range(400), *range(1000 * (i + 1), 1000 * (i + 1) + 70)]) for i in range(n)], "doc_id long, shingle_set array<long>")
+        assert rare_shingles(sets, 80).where("near").count() == 0
