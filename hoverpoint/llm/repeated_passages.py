@@ -138,7 +138,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     names one anchor in it, so a repeat of `size` words or more shares an anchor. Only around
     anchors that two documents share are matches extended, window by window to both sides; overlapping windows make up the
     maximal repeats. Minimum and maximum doc_id of an anchor or a window are grouped
-    sums, and what they say goes back to the documents by joins that Spark can split where a passage is very common.
+    sums. They are stored first, so that Spark can split their joins with the documents where a passage is very common.
     """
     docs = docs.select("doc_id", "text")
     digests = saved(docs.mapInArrow(_digests, "doc_id long, n long, digest long, digest2 long").where(F.col("n") >= size), "word-digests")
@@ -148,11 +148,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     own = docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
     found = own.mapInArrow(_anchor_lister(size), "doc_id long, anchor long")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    shared = saved(found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor"), "anchors")
     near = saved(found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).withColumnRenamed("doc_id", "near_id"), "shared-anchors")
 
     windows = docs.join(near, F.col("doc_id") == F.col("near_id")).select("doc_id", "text", "anchors").mapInArrow(_window_lister(size), "doc_id long, window long")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("window", "a")
+    earliest = saved(windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("window", "a"), "windows")
     repeated = windows.join(earliest, "window").where("doc_id > a").groupBy("doc_id").agg(F.collect_set("window").alias("windows")).withColumnRenamed("doc_id", "repeat_id")
     return (docs.join(repeated, F.col("doc_id") == F.col("repeat_id"), "left").join(copies, F.col("doc_id") == F.col("copy_id"), "left")
             .select("doc_id", "text", "windows", F.col("copy_id").isNotNull().alias("is_copy"))
