@@ -163,38 +163,55 @@ def _loose(members: DataFrame, links: DataFrame) -> DataFrame:
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set (doc_id, shingle_set), enough of them that linked sets share one.
 
-    Returns doc_id, size, shingle and near. Sets in a link share at least 2p / (100 + p) of the smaller and p / 100 of
-    the larger one. So in any common order of all shingles, here by rarity, one that they share is among the
-    first of the smaller set (`near`) and the first of the larger one, when as many are taken as
-    may be missing, and one more. Shingles of a single document take their places in that order, but aren't listed.
+    Returns doc_id, size, shingle and place, the shingle's place in its set by rarity, from 0. Where two sets share s
+    shingles, one of these is among the first |x| - s + 1 of x and the first |y| - s + 1 of y, in any order common to
+    both. Linked sets share p / 100 of the larger at least, which bounds the places listed here; `_can_meet` is closer for a given
+    pair. Shingles of a single document take their places, but aren't listed.
     """
     one = sets.select("doc_id", F.size("shingle_set").alias("size"), F.xxhash64("shingle_set").alias("version"), F.explode("shingle_set").alias("shingle"))
     counts = saved(one.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle-counts")
     places = one.join(counts, "shingle").groupBy("doc_id", "version", "size").agg(F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("common"))
-    taken = lambda whole: F.greatest(F.lit(0), F.floor(F.col("size") * (100 - percent) / whole).cast("int") + 1 - F.col("size") + F.size("common"))
-    return (places.select("doc_id", "size", taken(100 + percent).alias("first"), F.posexplode(F.slice("common", F.lit(1), taken(100))).alias("place", "item"))
-            .select("doc_id", "size", "item.shingle", (F.col("place") < F.col("first")).alias("near")))
+    alone = F.col("size") - F.size("common")
+    taken = F.greatest(F.lit(0), F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - alone)
+    return (places.select("doc_id", "size", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), taken)).alias("at", "item"))
+            .select("doc_id", "size", "item.shingle", (F.col("alone") + F.col("at")).alias("place")))
 
 
-def _crowd_links(crowd: DataFrame, company: DataFrame, compare: _Comparison) -> DataFrame:
-    """Links among the documents of large buckets, found through rare shingles.
+def _can_meet(a: str, b: str, percent: int) -> Column:
+    """Whether a shingle at these places can be the rarest one that two linked sets share."""
+    size, place = (lambda s: F.col(f"{s}_size")), (lambda s: F.col(f"{s}_place"))
+    needed = percent * (size(a) + size(b))
+    return ((100 + percent) * (size(a) - place(a)) >= needed) & ((100 + percent) * (size(b) - place(b)) >= needed)
 
-    Texts made from one template share most shingles, but no rare ones, so they form no
-    pairs here unless they can be linked. A group of copies has its own hub in each bucket of a rare shingle.
-    """
-    rare = saved(rare_shingles(compare.sets.join(crowd, "doc_id", "left_semi"), compare.percent), "rare-shingles")
-    shared = saved(rare.groupBy("shingle").agg(F.count("*").alias("uses"), F.max("near").alias("any_near")).where("uses > 1 and any_near").select("shingle"), "shared-shingles")
-    members = _with_hubs(rare.join(shared, "shingle"), "shingle", company)
-    links = saved(compare.links(_spokes(members)), "links")
-    others, loose = members.where("doc_id <> hub"), saved(_loose(members, links), "loose")
 
-    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        return (smaller.where("near").select("shingle", F.col("doc_id").alias("x"), F.col("size").alias("x_size"))
-                .join(larger.select("shingle", F.col("doc_id").alias("y"), F.col("size").alias("y_size")), "shingle")
-                .where((F.col("x") != F.col("y")) & (F.col("x_size") <= F.col("y_size")) & (100 * F.col("x_size") >= compare.percent * F.col("y_size")))
-                .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")))
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the group that the links found so far put them in."""
+    groups = connected_components(links).toDF("doc_id", "component")
+    return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
 
-    return links.union(compare.links(pairs(loose, others).union(pairs(others, loose)).distinct()))
+def _crowd_links(crowd: DataFrame, links: DataFrame, company: DataFrame, compare: _Comparison) -> DataFrame:
+    """Further links among the documents of large buckets, found through rare shingles; enough to complete the groups.
+
+    Texts made from one template share most shingles, but no rare ones, so they form no
+    pairs here unless they can be linked. Documents that are in one group already aren't compared. Each bucket of a
+    rare shingle first compares its members with one of them, which joins groups of copies, then what is still apart.
+    """
+    percent = compare.percent
+    rare = saved(rare_shingles(compare.sets.join(crowd, "doc_id", "left_semi"), percent), "rare-shingles")
+    tops = saved(_grouped(rare, links).join(company, "doc_id").groupBy("shingle")
+                 .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.struct("company", "doc_id", "size", "place", "component")).alias("hub"))
+                 .where("least < most").select("shingle", F.col("hub.doc_id").alias("x"), F.col("hub.size").alias("x_size"), F.col("hub.place").alias("x_place"), F.col("hub.component").alias("x_component")), "tops")
+    side = lambda s, rows: rows.select("shingle", *[F.col(c).alias(n) for c, n in (("doc_id", s), ("size", f"{s}_size"), ("place", f"{s}_place"), ("component", f"{s}_component"))])
+    apart = (F.col("x_component") != F.col("y_component")) & _can_meet("x", "y", percent)
+    spokes = side("y", _grouped(rare, links)).join(tops, "shingle").where(apart).select("x", "y").distinct()
+    links = saved(links.union(compare.links(spokes)), "links")
+
+    members = saved(_grouped(rare.join(tops, "shingle", "left_semi"), links), "members")
+    mixed = saved(members.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle"), "mixed")
+    members = members.join(mixed, "shingle", "left_semi")
+    pairs = side("x", members).join(side("y", members), "shingle").where(apart & (F.col("x") < F.col("y"))).select("x", "y").distinct()
+    return links.union(compare.links(pairs))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -243,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     crowded = loose.where(F.col("n") > FEW).select("band").distinct()
     crowd = saved(members.join(crowded, "band", "left_semi").select("doc_id").distinct(), "crowd")
     if not crowd.isEmpty():
-        links = links.union(_crowd_links(crowd, company, compare))
+        links = _crowd_links(crowd, saved(links, "links"), company, compare)
     several = copies.groupBy("doc_id").agg(F.min("first_id").alias("x"), F.max("first_id").alias("y")).where("x < y").select("doc_id")
     own = copies.join(several, "doc_id", "left_semi").select("doc_id", "first_id")
     groups = connected_components(links.union(own))

@@ -125,8 +125,8 @@ def test_large_buckets_lose_no_link(make_docs):
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(make_docs(texts)).collect()} == dict(enumerate(group))
 
 
-def test_pairs_from_rare_shingles_grow_with_the_texts(spark):
-    """Texts of one template with a similarity of 0.74 share no rare shingle, however many they are."""
-    for n in (100, 400):
-        sets = spark.createDataFrame([(i, [*range(400), *range(1000 * (i + 1), 1000 * (i + 1) + 70)]) for i in range(n)], "doc_id long, shingle_set array<long>")
-        assert rare_shingles(sets, 80).where("near").count() == 0
+def test_texts_of_one_template_share_no_rare_shingle(spark):
+    """Sets with a similarity of 0.74 form no pairs, however many they are."""
+    sets = spark.createDataFrame([(i, [*range(400), *range(1000 * (i + 1), 1000 * (i + 1) + 70)]) for i in range(300)], "doc_id long, shingle_set array<long>")
+    # two sets of 470 can be linked only if one of the first 53 shingles of each is shared
+    assert rare_shingles(sets, 80).where("place < 53").count() == 0
