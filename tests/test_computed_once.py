@@ -3,6 +3,7 @@
 import tempfile
 
 from hoverpoint.operators import cleaning
+from hoverpoint.sources import messages as M
 from hoverpoint.sources.history import HISTORY_COLUMNS, read_history_csv
 
 
@@ -19,3 +20,11 @@ def test_history_lines(spark):
     for found, n in ((cleaning.valid_points(lines), 1), (cleaning.signal_rejects(lines), 0)):
         assert found.count() == n
         assert times(found, "split") == 1 and times(found, "rlike") == 3
+
+
+def test_messages(spark):
+    records = spark.createDataFrame([(b"7", b"110.25,13.0"), (b"7", b"110.25,x"), (b"7", None)], "key binary, value binary")
+    valid = M.decode(records).where("valid")
+    assert [(r.lon, r.lat) for r in valid.collect()] == [(110.25, 13.0)]
+    assert times(valid, "split") == 1 and times(valid, "rlike") == 2
+    assert [r.reason for r in M.reject_reason(records).orderBy("reason").collect()] == [None, "empty", "not_a_number"]
