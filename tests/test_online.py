@@ -3,11 +3,12 @@
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brute import online
-from hoverpoint.operators.online import apply_batch, run_online_kmeans
+from hoverpoint.operators.online import BATCH_POINTS, CHUNK_POINTS, _pack, _plan_chunks, _unpacked, apply_batch, run_online_kmeans
 from hoverpoint.plans import live, stream
 from hoverpoint.sources import messages as M
 from hoverpoint.streaming.live import LiveCentersJob, run_to_end
@@ -131,3 +132,18 @@ def test_order_of_arrival_does_not_matter(spark, sf0001, layout):
     assert job.model_state().groupBy("batch_id").count().where("count <> 5").count() == 0
     points = live.stream_source(spark, root, max_files_per_trigger=1)
     assert points.count() == live.stream_source(spark, sf0001).count()
+
+
+def test_packed_positions_come_back_by_batch():
+    rows = [(0, 110.0, 13.0, 2), (0, 110.5, 13.0, 1), (3, 111.0, 14.0, 1)]
+    names = ["batch_id", "lon", "lat", "n"]
+    part = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+    packed = list(_pack([part, part.slice(0, 0)]))
+    assert [r.num_rows for r in packed] == [2]
+    assert [(b, [v.tolist() for v in values]) for b, values in _unpacked(packed)] == [
+        (0, [[110.0, 110.5], [13.0, 13.0], [2, 1]]), (3, [[111.0], [14.0], [1]])]
+
+
+def test_only_large_batches_are_left_to_all_tasks():
+    sizes = [(0, 10), (1, 400_000), (2, BATCH_POINTS), (3, BATCH_POINTS + 1), (4, 10)]
+    assert _plan_chunks(sizes, CHUNK_POINTS, 600) == [("chunk", [0, 1, 2]), ("large", [3]), ("chunk", [4])]
