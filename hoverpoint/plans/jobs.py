@@ -90,9 +90,9 @@ def history_replay_job(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or work_path(spark, "replay")
     pts = B.valid_points(spark, data_dir, extra=["device_key"])
     key, value = M.encode(F.col("device_key"), F.col("lon"), F.col("lat"))
-    msgs = pts.select("rec_id", "epoch", key.cast("binary").alias("key"), value.cast("binary").alias("value"))
-    records = msgs.orderBy("epoch", N.record_order("rec_id")).select(
-        "key", "value", F.lit(M.POSITION_TOPIC).alias("topic"), F.lit(0).alias("partition"),
+    # a range-partitioned sort reads its input twice, so the messages are encoded after it
+    records = pts.orderBy("epoch", N.record_order("rec_id")).select(
+        key.cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(M.POSITION_TOPIC).alias("topic"), F.lit(0).alias("partition"),
         F.monotonically_increasing_id().alias("offset"), F.timestamp_seconds("epoch").alias("timestamp"),
         F.lit(0).alias("timestampType"), "rec_id")
     records.write.mode("overwrite").parquet(path)
