@@ -17,15 +17,15 @@ from hoverpoint.llm.words import process_wide, slices, text_bytes, word_hashes,
 
 #: Closes every document.
 END_ID = 2
-#: A special token of the tokenizer.
-MARK = "<|endoftext|>"
+#: A word that stands alone between the words of a list. It is a token of its own, which only the same character can give.
+MARK = "\0"
 #: Costs of a cut, in tokens of padding: between sentences, and inside one.
 SENTENCE_CUT, WORD_CUT = 8, 200
 #: Tokens after which a long sentence may be cut.
 STRIDE = 64
 #: Tokens packed at once, and words whose ids are remembered.
-BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 17
-#: New words tokenized in one text; longer texts take more time a word.
+BLOCK_TOKENS, MOST_WORDS = 1 << 19, 1 << 20
+#: New words tokenized in one text.
 TEXT_WORDS = 256
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -42,7 +42,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id(MARK)
+        [self.mark] = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        #: What a text may not hold if its words are to be tokenized alone: the mark, and special tokens, which differ from the same words in capitals.
+        self.apart = [MARK.encode(), *(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())]
         #: Ids of the tokens that end a word with a full stop, question or exclamation mark.
         self.stops = np.array([i for t, i in self.tokenizer.get_vocab().items() if t.endswith((".</w>", "!</w>", "?</w>"))], np.uint32)
         #: Hashes of known words in order, where each one's ids are listed, and the lists.
@@ -50,8 +52,8 @@ class WordTokenizer:
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, and where each word's end: many in one text with a special token after each."""
-        texts = [MARK.join([*words[k : k + TEXT_WORDS], ""]) for k in range(0, len(words), TEXT_WORDS)]
+        """Ids of all words, and where each word's end: many in one text with a mark after each."""
+        texts = [f" {MARK} ".join([*words[k : k + TEXT_WORDS], ""]) for k in range(0, len(words), TEXT_WORDS)]
         new = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         marks = np.flatnonzero(new == self.mark)
         return new[new != self.mark], marks - np.arange(len(marks))
@@ -59,8 +61,9 @@ class WordTokenizer:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text begins."""
         hashes, first = word_hashes(data, offsets, lower=True)
-        if MARK.encode() in data.tobytes():  # its words can't be told from the marks
-            texts = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+        text = data.tobytes()
+        if any(held in text for held in self.apart):
+            texts = [text[a:b].decode() for a, b in zip(offsets, offsets[1:])]
             found = [[*e.ids, END_ID] for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return np.concatenate(found).astype(np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in found])])
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -71,7 +74,6 @@ class WordTokenizer:
         begin, ids = self.begin, self.ids
         if len(new):
             starts, ends, _ = word_spans(data, offsets)
-            text = data.tobytes()
             found, word_ends = self._tokenize([text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())])
             place[new] = len(begin) - 1 + np.arange(len(new))
             begin, ids = np.concatenate([begin, len(ids) + word_ends]), np.concatenate([ids, found])

@@ -13,9 +13,10 @@ from hoverpoint.llm.language import identify_language, keep_known_languages, lan
 from hoverpoint.llm.line_quality import judge_lines
 from hoverpoint.llm.main_text import extract_main_text, main_text
 from hoverpoint.llm.mixing import mix_documents, mix_schedule
-from hoverpoint.llm.packing import best_cuts, pack_documents, word_tokenizer
+from hoverpoint.llm.packing import END_ID, WordTokenizer, best_cuts, pack_documents, word_tokenizer
 from hoverpoint.llm.repeated_lines import clean_repeated_lines
 from hoverpoint.llm.url_rules import judge_urls, rule_table
+from hoverpoint.llm.words import text_bytes
 
 
 def test_main_text_of_one_page():
@@ -154,6 +155,25 @@ def test_packing_is_an_exact_cut_of_the_token_stream(make_docs):
     assert sum(sum(n for _, n in parts) < 256 for parts in filled.values()) <= 1  # only the last one may stay open
 
 
+def test_words_are_tokenized_as_in_their_text():
+    # made up: control characters and special tokens, as damaged texts may hold them
+    for texts in (["a <|STARTOFTEXT|> b", "<|startoftext|>"], ["x\0y \0 z!", "\0"], ["It's 25 o'clock\u00a0now.", "e\u0301 \u0301a"]):
+        words = WordTokenizer(word_tokenizer())
+        ids, begin = words.encode(*text_bytes(pa.array(texts)))
+        for text, a, b in zip(texts, begin, begin[1:]):
+            assert ids[a:b].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+
+
+def test_a_large_vocabulary_is_tokenized_once(monkeypatch):
+    words, calls = WordTokenizer(word_tokenizer()), []
+    tokenize = words._tokenize
+    monkeypatch.setattr(words, "_tokenize", lambda new: calls.append(len(new)) or tokenize(new))
+    parts = [text_bytes(pa.array([" ".join(f"w{i:x}" for i in range(a, a + 50_000))])) for a in range(0, 200_000, 50_000)]
+    first = [words.encode(*part)[0].tolist() for part in parts]
+    assert calls == [50_000] * 4
+    assert [words.encode(*part)[0].tolist() for part in parts] == first and len(calls) == 4
+
+
 def test_best_cuts_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(30):
