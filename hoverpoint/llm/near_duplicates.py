@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverpoint.llm.components import connected_components
+from hoverpoint.llm.components import connected_components, merged_components
 from hoverpoint.llm.tables import documents, saved
 from hoverpoint.llm.words import mix, slices, text_bytes, window_hashes, word_hashes
 
@@ -184,14 +184,13 @@ def _can_meet(a: str, b: str, percent: int) -> Column:
     return ((100 + percent) * (size(a) - place(a)) >= needed) & ((100 + percent) * (size(b) - place(b)) >= needed)
 
 
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the group that the links found so far put them in."""
-    groups = connected_components(links).toDF("doc_id", "component")
-    return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with the group that they are in so far."""
+    return members.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _crowd_links(crowd: DataFrame, links: DataFrame, company: DataFrame, compare: _Comparison) -> DataFrame:
-    """Further links among the documents of large buckets, found through rare shingles; enough to complete the groups.
+def _crowd_groups(crowd: DataFrame, groups: DataFrame, company: DataFrame, compare: _Comparison) -> DataFrame:
+    """Groups (node, component) completed by links among the documents of large buckets, found through rare shingles.
 
     Texts made from one template share most shingles, but no rare ones, so they form no
     pairs here unless they can be linked. Documents that are in one group already aren't compared. Each bucket of a
@@ -199,19 +198,20 @@ def _crowd_links(crowd: DataFrame, links: DataFrame, company: DataFrame, compare
     """
     percent = compare.percent
     rare = saved(rare_shingles(compare.sets.join(crowd, "doc_id", "left_semi"), percent), "rare-shingles")
-    tops = saved(_grouped(rare, links).join(company, "doc_id").groupBy("shingle")
+    members = _grouped(rare, groups)
+    tops = saved(members.join(company, "doc_id").groupBy("shingle")
                  .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.struct("company", "doc_id", "size", "place", "component")).alias("hub"))
                  .where("least < most").select("shingle", F.col("hub.doc_id").alias("x"), F.col("hub.size").alias("x_size"), F.col("hub.place").alias("x_place"), F.col("hub.component").alias("x_component")), "tops")
     side = lambda s, rows: rows.select("shingle", *[F.col(c).alias(n) for c, n in (("doc_id", s), ("size", f"{s}_size"), ("place", f"{s}_place"), ("component", f"{s}_component"))])
     apart = (F.col("x_component") != F.col("y_component")) & _can_meet("x", "y", percent)
-    spokes = side("y", _grouped(rare, links)).join(tops, "shingle").where(apart).select("x", "y").distinct()
-    links = saved(links.union(compare.links(spokes)), "links")
+    spokes = side("y", members).join(tops, "shingle").where(apart).select("x", "y").distinct()
+    groups = merged_components(groups, compare.links(spokes))
 
-    members = saved(_grouped(rare.join(tops, "shingle", "left_semi"), links), "members")
+    members = saved(_grouped(rare.join(tops, "shingle", "left_semi"), groups), "members")
     mixed = saved(members.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle"), "mixed")
     members = members.join(mixed, "shingle", "left_semi")
     pairs = side("x", members).join(side("y", members), "shingle").where(apart & (F.col("x") < F.col("y"))).select("x", "y").distinct()
-    return links.union(compare.links(pairs))
+    return merged_components(groups, compare.links(pairs))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -241,8 +241,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                .select("doc_id", F.explode("bands").alias("band")))
     shared = saved(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = saved(members.join(shared, "band"), "members")
-    company = saved(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
-    sketches = saved(signed.select("doc_id", F.col("n_shingles").alias("n"), "samples", "shingles").join(company, "doc_id"), "sketches")
+    sketches = saved(signed.select("doc_id", F.col("n_shingles").alias("n"), "samples", "shingles")
+                     .join(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id"), "sketches")
+    company = sketches.select("doc_id", "company").dropDuplicates(["doc_id"])
     sets = saved(docs.join(company.select("doc_id"), "doc_id", "left_semi").mapInArrow(_set_maker(size), "doc_id long, shingle_set array<long>"), "sets")
 
     compare = _Comparison(sketches, sets, percent)
@@ -257,13 +258,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
               .where((F.col("x") != F.col("y")) & _may_link(percent))
               .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
     links = links.union(compare.confirmed(likely))
-    crowded = loose.where(F.col("n") > FEW).select("band").distinct()
-    crowd = saved(members.join(crowded, "band", "left_semi").select("doc_id").distinct(), "crowd")
-    if not crowd.isEmpty():
-        links = _crowd_links(crowd, saved(links, "links"), company, compare)
     several = copies.groupBy("doc_id").agg(F.min("first_id").alias("x"), F.max("first_id").alias("y")).where("x < y").select("doc_id")
     own = copies.join(several, "doc_id", "left_semi").select("doc_id", "first_id")
     groups = connected_components(links.union(own))
+    crowded = loose.where(F.col("n") > FEW)
+    if not crowded.isEmpty():
+        crowd = saved(members.join(crowded.select("band").distinct(), "band", "left_semi").select("doc_id").distinct(), "crowd")
+        groups = _crowd_groups(crowd, groups, company, compare)
     return (copies.join(groups.toDF("first_id", "component_id"), "first_id", "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component_id", "first_id")).alias("component_id")))
 

@@ -4,7 +4,8 @@ import itertools
 import random
 import re
 
-from hoverpoint.llm.components import connected_components
+from hoverpoint.llm import components
+from hoverpoint.llm.components import connected_components, merged_components
 from hoverpoint.llm.language import keep_known_languages
 from hoverpoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, rare_shingles
 from hoverpoint.llm.repeated_lines import LineRuns, clean_repeated_lines, drop_repeated_lines
@@ -58,6 +59,22 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 99: 99, 100: 99}
 
 
+def test_finished_groups_take_no_further_step(spark, monkeypatch):
+    """Links that all lead to the smallest node of their group are read once, not passed through steps that change nothing."""
+    stored, saved = [], components.saved
+    monkeypatch.setattr(components, "saved", lambda df, name: stored.append(name) or saved(df, name))
+    stars = spark.createDataFrame([(1, 5), (6, 1), (2, 7), (1, 5)], "a long, b long")
+    assert sorted(map(tuple, connected_components(stars).collect())) == [(1, 1), (2, 2), (5, 1), (6, 1), (7, 2)]
+    assert stored == ["links", "least"]
+
+
+def test_further_links_merge_groups(spark):
+    groups = connected_components(spark.createDataFrame([(1, 5), (5, 6), (2, 7), (3, 8)], "a long, b long"))
+    links = spark.createDataFrame([(6, 7), (5, 1), (0, 8), (20, 21)], "x long, y long")
+    assert sorted(map(tuple, merged_components(groups, links).collect())) == [(0, 0), (1, 1), (2, 1), (3, 0), (5, 1), (6, 1), (7, 1), (8, 0), (20, 20), (21, 20)]
+    assert sorted(map(tuple, merged_components(groups, links.limit(0)).collect())) == sorted(map(tuple, groups.collect()))
+
+
 def test_repeated_lines(make_docs):
     common, other = "This line stands in very many of the documents", "x" * 39
     texts = [f"{common}\nown line {i}\n{other}\n" for i in range(4)] + [f"  {common.upper()}\t", None, "", common + "\n" + common]
