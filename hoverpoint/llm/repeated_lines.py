@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverpoint.llm.tables import documents, packed, saved, unpacked
+from hoverpoint.llm.words import slices, text_bytes
 
 BLANKS = " \t\n\x0b\f\r"
+#: Text bytes split into lines at once.
+PART_BYTES = 1 << 20
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since lines and keys take several times the memory of their texts."""
+    for batch in batches:
+        for a, b in slices(text_bytes(batch.column("text"))[1], PART_BYTES):
+            yield batch.slice(a, b - a)
 
 
 def _lines(texts: pa.Array, least_chars: int) -> tuple[pa.ListArray, np.ndarray, list[bytes]]:
@@ -31,7 +41,7 @@ def _key_lister(least_chars: int):
     """Arrow function: documents to (doc_id, key), one row for each distinct key of a row."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             lines, long, found = _lines(batch.column("text"), least_chars)
             rows = np.searchsorted(lines.offsets.to_numpy(), long, "right") - 1
             pairs = dict.fromkeys(zip(rows.tolist(), found))
@@ -45,7 +55,7 @@ def _line_dropper(least_chars: int):
     """Arrow function: remove the lines whose keys are listed in the column `drop`."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             lines, long, found = _lines(batch.column("text"), least_chars)
             offsets = lines.offsets.to_numpy()
             gone = np.zeros(len(lines.values), np.int64)

@@ -4,7 +4,9 @@ import itertools
 import random
 import re
 
-from hoverpoint.llm import components
+import pyarrow as pa
+
+from hoverpoint.llm import components, repeated_lines
 from hoverpoint.llm.components import connected_components, merged_components
 from hoverpoint.llm.language import keep_known_languages
 from hoverpoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, rare_shingles
@@ -85,6 +87,20 @@ def test_repeated_lines(make_docs):
     assert clean_repeated_lines(make_docs(texts).limit(0)).count() == 0
 
 
+def test_lines_of_a_large_batch_are_split_part_by_part():
+    """Lines and keys in memory follow a bounded part of the texts, not the whole Arrow batch."""
+    texts = [f"line {i} of a text that is long enough to count\nshort\n" * 200 for i in range(400)] + [None, ""]
+    key = repeated_lines._lines(pa.array(texts[300:301]), 40)[2][0]
+    batch = pa.record_batch({"doc_id": pa.array(range(402)), "text": pa.array(texts), "drop": pa.array([[key]] * 402)})
+    keys = list(repeated_lines._key_lister(40)([batch]))
+    assert len(keys) > 3 and [i for b in keys for i in b.column("doc_id").to_pylist()] == list(range(400))
+    kept = list(repeated_lines._line_dropper(40)([batch]))
+    assert len(kept) > 3 and max(b.num_rows for b in kept) < 200
+    rows = [r for b in kept for r in b.to_pylist()]
+    assert [r["doc_id"] for r in rows] == list(range(402)) and [r["n_dropped"] for r in rows] == [200 * (i == 300) for i in range(402)]
+    assert [r["text"] for r in rows] == [*texts[:300], "short\n" * 200, *texts[301:400], "", ""]
+
+
 def test_line_runs_are_compacted_and_can_be_resumed(spark, make_docs):
     line = "A line that comes again with each new batch of documents"
     runs = LineRuns(spark, fanout=2)
